@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from newsreel.functions.html import article_parts_udf, result_links_udf, source_of_url
 from newsreel.functions.text import (WHITESPACE_CLASS, clean_text, collapse_whitespace,
-                                     hash_score, word_count)
+                                     hash_score, normalise_label, word_count)
 from newsreel.operators.relational import ordered_rank, pick_by
 from newsreel.schemas import SENTIMENT_SCORES
 from newsreel.session import input_tag, job_path
@@ -334,3 +334,29 @@ def mentions_per_day(search_terms: DataFrame, article_pages: DataFrame) -> DataF
 def daily_ticker_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return mentions_per_day(t.search_terms, t.article_pages)
+
+
+# ---------------------------------------------------------------- labels
+
+def label_votes(article_labels: DataFrame) -> DataFrame:
+    """Non-null labels normalised (trimmed, lower case)."""
+    return (article_labels.select("url", "labeled_at", normalise_label(F.col("label")).alias("label"))
+                          .where(F.col("label").isNotNull()))
+
+
+def latest_labels(article_labels: DataFrame) -> DataFrame:
+    """Per url: its distinct labels, rows, and the label of the latest
+    labelling (ties to the label last in ascending order)."""
+    votes = label_votes(article_labels)
+    return (votes.groupBy("url")
+                 .agg(F.array_sort(F.collect_set("label")).alias("labels"),
+                      F.count(F.lit(1)).alias("n_rows"),
+                      F.max_by("label", F.struct("labeled_at", "label")).alias("latest_label")))
+
+
+def label_conflicts(article_labels: DataFrame) -> DataFrame:
+    return latest_labels(article_labels).where(F.size("labels") >= 2)
+
+
+def conflicting_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return label_conflicts(Tables(spark, tables_dir).article_labels)

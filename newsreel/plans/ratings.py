@@ -430,3 +430,50 @@ def export_ratings_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ratings handed off as JSON Lines and read back with the schema."""
     path = job_path(spark, "handoff", input_tag(tables_dir), "ratings_json")
     return stage_json(Tables(spark, tables_dir).ratings, path, RATINGS)
+
+
+# ------------------------------------------------------------ report run
+
+REPORT_NAMES = ("mean_age_by_occupation", "top_20_movies", "top_genres", "similar_movies")
+
+
+def count_csv_report(spark: SparkSession, path: str) -> int:
+    """Rows held by a report folder written by :func:`write_csv_report`."""
+    return (spark.read.option("header", True).option("multiLine", True)
+            .option("escape", '"').csv(path).count())
+
+
+def movie_report_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rating job: the four reports, each written on its own, then one
+    (report, row_count) row per report.
+
+    Each report is an independent plan writing its own folder, so a failure
+    in one leaves the others' output intact; the summary is returned only
+    when all four writes succeeded.  Row counts are read back from the
+    written folders.
+    """
+    root = job_path(spark, "reports", input_tag(tables_dir))
+    t = Tables(spark, tables_dir)
+    anchor = default_anchor(spark, tables_dir)
+    runs = {
+        "mean_age_by_occupation": lambda: mean_age(t.users),
+        "top_20_movies": lambda: top_rated(t.ratings, t.movies),
+        "top_genres": lambda: top_genre_per_group(t.ratings, t.users, t.movies),
+        "similar_movies": lambda: (
+            similar_titles(t.ratings, t.users, t.movies, anchor) if anchor is not None
+            else spark.createDataFrame([], "anchor string, rank int, title string, "
+                                           "correlation double")),
+    }
+    folders = {"similar_movies": similar_report_name(anchor or "")}
+    counts, failures = {}, {}
+    for name in REPORT_NAMES:
+        path = f"{root}/{folders.get(name, name)}"
+        try:
+            write_csv_report(runs[name](), path)
+            counts[name] = count_csv_report(spark, path)
+        except Exception as exc:  # each report stands alone
+            failures[name] = exc
+    if failures:
+        raise RuntimeError(f"reports failed: {sorted(failures)}") from next(iter(failures.values()))
+    return spark.createDataFrame([(n, counts[n]) for n in REPORT_NAMES],
+                                 "report string, row_count bigint")

@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -50,16 +52,24 @@ def apply_runtime_conf(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """True when the session runs in one JVM (``local`` master)."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the setting is missing so that a job never falls back to a
-    folder that only one machine can see.
+    On a cluster the setting is required, so a job never falls back to a
+    folder that only one machine can see.  A ``local`` session (tests, a
+    laptop) without the setting gets a fresh folder of its own for the run.
     """
     value = spark.conf.get(CHECKPOINT_KEY, None)
     if not value:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         value = jdir.get() if jdir.isDefined() else None
+    if not value and is_local(spark):
+        value = set_work_dir_if_unset(spark, tempfile.mkdtemp(prefix="newsreel-"))
     if not value:
         raise RuntimeError(
             f"{CHECKPOINT_KEY} is not set; point it at a shared folder "
@@ -68,6 +78,32 @@ def work_dir(spark: SparkSession) -> str:
     return value.rstrip("/")
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers.
+
+    The pandas UDFs refer to functions of this package, so the workers must
+    import it.  The package is zipped once per application and added with
+    ``addPyFile``, which copies it to every executor.  Deployments that pass
+    the package with ``--py-files`` need nothing more.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="newsreel-pkg-"), "newsreel.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    spark.sparkContext.addPyFile(target)
+    _SHIPPED.add(app)
+
+
 def set_work_dir_if_unset(spark: SparkSession, folder: str) -> str:
     """Use ``folder`` as checkpoint dir unless the session already names one."""
     current = spark.conf.get(CHECKPOINT_KEY, None)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from newsreel.schemas import TABLES
+from newsreel.session import ship_package
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -30,6 +31,7 @@ class Tables:
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
         self.tables_dir = tables_dir
+        ship_package(spark)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
