@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from newsreel.functions.html import article_parts_udf, result_links_udf, source_of_url
 from newsreel.functions.text import (WHITESPACE_CLASS, clean_text, collapse_whitespace,
                                      hash_score, normalise_label, word_count)
+from newsreel.operators.minhash import near_duplicates
 from newsreel.operators.relational import ordered_rank, pick_by
 from newsreel.schemas import SENTIMENT_SCORES
 from newsreel.session import input_tag, job_path
@@ -360,3 +361,20 @@ def label_conflicts(article_labels: DataFrame) -> DataFrame:
 
 def conflicting_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return label_conflicts(Tables(spark, tables_dir).article_labels)
+
+
+# --------------------------------------------------------- near copies
+
+NEAR_DUPLICATE_THRESHOLD = 0.8
+
+
+def near_copies(article_pages: DataFrame, threshold: float = NEAR_DUPLICATE_THRESHOLD
+                ) -> DataFrame:
+    """Pairs of stored articles (latest fetch, status 200) whose bodies'
+    5-word shingle sets have Jaccard similarity >= threshold."""
+    arts = stored_articles(article_pages).select("url", "content")
+    return near_duplicates(arts, "url", "content", threshold)
+
+
+def near_duplicate_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return near_copies(Tables(spark, tables_dir).article_pages)
