@@ -59,7 +59,8 @@ def stage_json(df: DataFrame, path: str, schema: T.StructType) -> DataFrame:
             .json(path))
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path`` and the path as a Hadoop object."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -68,7 +69,7 @@ def _fs(spark: SparkSession, path: str):
 
 def list_versions(spark: SparkSession, root: str) -> list[tuple[int, bool]]:
     """All version folders under ``root`` as (number, committed)."""
-    fs, jroot = _fs(spark, root)
+    fs, jroot = hadoop_fs(spark, root)
     if not fs.exists(jroot):
         return []
     jvm = spark.sparkContext._jvm
