@@ -29,6 +29,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from newsreel.session import ship_package
+
 # Target number of columns per block and of distinct rows per chunk; they
 # bound the dense matrices of one group to about 4096 x 512 doubles.
 BLOCK_COLUMNS = 512
@@ -106,6 +108,7 @@ def gram(cells: DataFrame, row: str, col: str, value: str) -> DataFrame:
     The diagonal (col_a == col_b) is included.  Block and chunk counts are
     derived from the measured numbers of distinct columns and rows.
     """
+    ship_package(cells.sparkSession)
     counts = cells.agg(F.count_distinct(col).alias("nc"),
                        F.count_distinct(row).alias("nr")).first()
     n_blocks, n_chunks = plan_sizes(int(counts["nc"] or 0), int(counts["nr"] or 0))

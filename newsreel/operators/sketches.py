@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from newsreel.session import ship_package
+
 
 def approx_distinct_per_key(df: DataFrame, key: str, value: str,
                             rsd: float = 0.01) -> DataFrame:
@@ -73,6 +75,7 @@ def heavy_hitters(df: DataFrame, key: str, k: int = 2000,
     f - N/(k+1) <= e <= f.  The defaults (error at most 0.05% of N, report
     at 0.75%) report every key above 1% and none below 0.5%.
     """
+    ship_package(df.sparkSession)
     parts = df.select(F.col(key).cast("long").alias(key)).mapInPandas(
         _summaries(key, k), SUMMARY_SCHEMA)
     merged = parts.groupBy("key", "is_total").agg(F.sum("c").alias("c"))

@@ -21,7 +21,7 @@ from newsreel.functions.text import (WHITESPACE_CLASS, clean_text, collapse_whit
 from newsreel.operators.minhash import near_duplicates
 from newsreel.operators.relational import ordered_rank, pick_by
 from newsreel.schemas import SENTIMENT_SCORES
-from newsreel.session import input_tag, job_path
+from newsreel.session import input_tag, job_path, ship_package
 from newsreel.sources.sinks import read_latest, version_path, write_version
 from newsreel.sources.tables import Tables
 
@@ -33,6 +33,7 @@ LINKS_PER_SEARCH = 5
 def result_links(search_pages: DataFrame) -> DataFrame:
     """Every result link of every search page: (page_id, position, url),
     positions 1.. in document order, repeats kept."""
+    ship_package(search_pages.sparkSession)
     links = result_links_udf(F.col("html"), F.col("url"), F.col("source"))
     return (search_pages.select("page_id", F.posexplode(links).alias("pos", "url"))
                         .select("page_id", (F.col("pos") + 1).cast("int").alias("position"),
@@ -52,6 +53,7 @@ def first_distinct_links(links: DataFrame, k: int = LINKS_PER_SEARCH) -> DataFra
 def with_article_text(pages: DataFrame, source_col: str = "source") -> DataFrame:
     """Add ``title`` (headline, white space collapsed, or null), ``content``
     (cleaned body, '' without container) and ``n_containers``."""
+    ship_package(pages.sparkSession)
     parts = article_parts_udf(F.col("html"), F.col(source_col))
     return (pages.withColumn("_a", parts)
                  .withColumn("title", collapse_whitespace(F.col("_a.title_raw")))

@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsreel.session import ship_package
+
 MEMBERS_SCHEMA = "archive_name string, member string, size bigint, readable boolean"
 LINES_SCHEMA = "archive_name string, member string, line_no bigint, line binary"
 
@@ -57,6 +59,7 @@ def _inventory(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def archive_members(archives: DataFrame) -> DataFrame:
     """One row per member entry (folders included, size 0) of each readable
     archive; one row with null member and ``readable`` false otherwise."""
+    ship_package(archives.sparkSession)
     return archives.select("archive_name", "content").mapInPandas(_inventory, MEMBERS_SCHEMA)
 
 
@@ -111,6 +114,7 @@ def expand_archives(archives: DataFrame, members: list[str] | None = None) -> Da
     """Lines of every member (or of members whose file name is in
     ``members``) of every readable archive: (archive_name, member, line_no,
     line bytes).  Unreadable archives give no rows."""
+    ship_package(archives.sparkSession)
     wanted = frozenset(members) if members else None
     return (archives.select("archive_name", "content")
                     .mapInPandas(_lines_of(wanted), LINES_SCHEMA))

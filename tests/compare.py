@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 
 import duckdb
 import pandas as pd
@@ -17,7 +18,9 @@ def duckdb_over(tables_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLE_NAMES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')")
+        if os.path.exists(f"{tables_dir}/{name}.parquet"):
+            con.execute(f"CREATE VIEW {name} AS "
+                        f"SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')")
     return con
 
 
