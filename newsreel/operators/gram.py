@@ -1,21 +1,21 @@
-"""Sparse Gram matrix G = X^T X of a long-form matrix, by dense blocks.
+"""Sparse Gram matrix G = X^T X of a long-form matrix, by column blocks.
 
 ``X`` is given as non-zero cells ``(row, col, value)`` (users x titles, say).
 ``G[a, b]`` sums ``x[row, a] * x[row, b]`` over rows, and ``C[a, b]`` counts
 the rows holding both columns.  These are the co-occurrence statistics of
 item-to-item similarity.
 
-Pairs are never emitted per row.  Columns are hashed into ``n_blocks``
+Pairs are never emitted as rows.  Columns are hashed into ``n_blocks``
 blocks and numbered within each block; rows are hashed into ``n_chunks``
 chunks.  Every cell is sent to the ``n_blocks`` block pairs that involve its
-block, and each (chunk, block pair) group multiplies two small dense
-matrices with numpy, emitting only the non-zero entries of its partial
-product.  Partial products are then summed per column pair.  So:
+block, and each (chunk, block pair) group accumulates its rows' products
+into one array per block pair with numpy, emitting only the non-zero
+entries.  Partial sums are then added per column pair.  So:
 
 * a row with very many cells (a hot user) is split across block pairs, and
   a column with very many cells (a hot item) across chunks;
-* every group holds at most one chunk of rows restricted to two blocks, and
-  its dense matrices are bounded by the chunk and block sizes;
+* every group holds about ``GROUP_CELLS`` cells and one block-pair array,
+  and products are expanded in bounded batches;
 * the shuffle carries cells times ``n_blocks`` plus pre-summed partials.
 """
 
@@ -31,10 +31,12 @@ from pyspark.sql import types as T
 
 from newsreel.session import ship_package
 
-# Target number of columns per block and of distinct rows per chunk; they
-# bound the dense matrices of one group to about 4096 x 512 doubles.
+# Columns per block (a block pair's sums fit a 512 x 512 array) and cells
+# per (chunk, block pair) group; products are accumulated in batches of at
+# most PAIR_BATCH cell pairs, so a task's memory stays bounded.
 BLOCK_COLUMNS = 512
-CHUNK_ROWS = 4096
+GROUP_CELLS = 1_000_000
+PAIR_BATCH = 4_000_000
 
 PARTIAL_SCHEMA = T.StructType([
     T.StructField("lo", T.IntegerType()),
@@ -57,48 +59,78 @@ def column_index(cells: DataFrame, col: str, n_blocks: int) -> DataFrame:
                 .withColumn("idx", (F.row_number().over(w) - 1).cast("int")))
 
 
+def _accumulate(lo_rows, lo_idx, lo_val, hi_start, hi_count, hi_idx, hi_val,
+                width: int, diagonal: bool, g: np.ndarray, c: np.ndarray) -> None:
+    """Add the outer products of each row's lo cells and hi cells into the
+    flat ``width * width`` arrays g (sum of products) and c (count)."""
+    k = hi_count[lo_rows]
+    total = int(k.sum())
+    if total == 0:
+        return
+    rep = np.repeat(np.arange(len(lo_rows)), k)
+    seg_start = np.cumsum(k) - k
+    other = hi_start[lo_rows][rep] + (np.arange(total) - seg_start[rep])
+    a, b = lo_idx[rep], hi_idx[other]
+    prod = lo_val[rep] * hi_val[other]
+    if diagonal:
+        keep = a <= b
+        a, b, prod = a[keep], b[keep], prod[keep]
+    key = a * width + b
+    g += np.bincount(key, weights=prod, minlength=width * width)
+    c += np.bincount(key, minlength=width * width)
+
+
 def _block_products(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Partial products of one (chunk, lo, hi) group."""
+    """Partial sums of one (chunk, lo, hi) group.
+
+    Cells of each block are sorted by row; for every row the products of
+    its lo cells with its hi cells are expanded with ``np.repeat`` and
+    summed with ``np.bincount``, a batch of rows at a time.  The work is the
+    number of cell pairs sharing a row, not the size of a dense product.
+    """
     lo, hi = int(pdf["lo"].iat[0]), int(pdf["hi"].iat[0])
-    rows, row_pos = np.unique(pdf["r"].to_numpy(), return_inverse=True)
-    n = len(rows)
+    _, row_pos = np.unique(pdf["r"].to_numpy(), return_inverse=True)
+    n_rows = int(row_pos.max()) + 1
     blocks = pdf["block"].to_numpy()
-    idx = pdf["idx"].to_numpy()
+    idx = pdf["idx"].to_numpy().astype(np.int64)
     vals = pdf["v"].to_numpy(dtype="float64")
-
-    def dense(b: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        sel = blocks == b
-        width = int(idx[sel].max()) + 1 if sel.any() else 0
-        x = np.zeros((n, width))
-        ind = np.zeros((n, width))
-        np.add.at(x, (row_pos[sel], idx[sel]), vals[sel])
-        ind[row_pos[sel], idx[sel]] = 1.0
-        return x, ind, sel
-
-    x_lo, i_lo, sel_lo = dense(lo)
-    if not sel_lo.any():
-        return pd.DataFrame(columns=[f.name for f in PARTIAL_SCHEMA.fields])
-    if hi == lo:
-        x_hi, i_hi = x_lo, i_lo
-    else:
-        x_hi, i_hi, sel_hi = dense(hi)
-        if not sel_hi.any():
-            return pd.DataFrame(columns=[f.name for f in PARTIAL_SCHEMA.fields])
-    # Only rows holding cells in both blocks contribute.
-    both = (i_lo.sum(axis=1) > 0) & (i_hi.sum(axis=1) > 0)
-    g = x_lo[both].T @ x_hi[both]
-    c = i_lo[both].T @ i_hi[both]
-    if hi == lo:
-        c = np.triu(c)
-    ii, jj = np.nonzero(c)
-    return pd.DataFrame({"lo": lo, "i": ii.astype("int32"), "hi": hi, "j": jj.astype("int32"),
-                         "g": g[ii, jj], "c": c[ii, jj].astype("int64")})
-
-
-def plan_sizes(n_cols: int, n_rows: int) -> tuple[int, int]:
-    """Blocks and chunks for a matrix with the given column and row counts."""
-    return (max(1, math.ceil(n_cols / BLOCK_COLUMNS)),
-            max(1, math.ceil(n_rows / CHUNK_ROWS)))
+    width = int(idx.max()) + 1
+
+    def side(b: int):
+        sel = np.nonzero(blocks == b)[0]
+        order = sel[np.argsort(row_pos[sel], kind="stable")]
+        counts = np.bincount(row_pos[order], minlength=n_rows)
+        starts = np.cumsum(counts) - counts
+        return row_pos[order], idx[order], vals[order], starts, counts
+
+    lo_rows, lo_idx, lo_val, lo_start, lo_count = side(lo)
+    hi_rows, hi_idx, hi_val, hi_start, hi_count = (lo_rows, lo_idx, lo_val, lo_start, lo_count) \
+        if hi == lo else side(hi)
+    g = np.zeros(width * width)
+    c = np.zeros(width * width, dtype=np.int64)
+    # Batches of whole rows whose pair counts add up to about PAIR_BATCH.
+    pairs_per_row = lo_count * hi_count
+    cum = np.cumsum(pairs_per_row)
+    first = 0
+    while first < n_rows:
+        last = int(np.searchsorted(cum, (cum[first - 1] if first else 0) + PAIR_BATCH,
+                                   side="right"))
+        last = max(last, first + 1)
+        a0, a1 = lo_start[first], lo_start[last - 1] + lo_count[last - 1]
+        _accumulate(lo_rows[a0:a1], lo_idx[a0:a1], lo_val[a0:a1], hi_start, hi_count,
+                    hi_idx, hi_val, width, hi == lo, g, c)
+        first = last
+    nz = np.nonzero(c)[0]
+    return pd.DataFrame({"lo": lo, "i": (nz // width).astype("int32"), "hi": hi,
+                         "j": (nz % width).astype("int32"), "g": g[nz], "c": c[nz]})
+
+
+def plan_sizes(n_cols: int, n_cells: int) -> tuple[int, int]:
+    """Blocks and row chunks for a matrix with the given column and cell
+    counts: a group holds one chunk's cells of two blocks."""
+    n_blocks = max(1, math.ceil(n_cols / BLOCK_COLUMNS))
+    per_group = 2 * n_cells / n_blocks if n_blocks > 1 else n_cells
+    return n_blocks, max(1, math.ceil(per_group / GROUP_CELLS))
 
 
 def gram(cells: DataFrame, row: str, col: str, value: str) -> DataFrame:
@@ -109,9 +141,8 @@ def gram(cells: DataFrame, row: str, col: str, value: str) -> DataFrame:
     derived from the measured numbers of distinct columns and rows.
     """
     ship_package(cells.sparkSession)
-    counts = cells.agg(F.count_distinct(col).alias("nc"),
-                       F.count_distinct(row).alias("nr")).first()
-    n_blocks, n_chunks = plan_sizes(int(counts["nc"] or 0), int(counts["nr"] or 0))
+    counts = cells.agg(F.count_distinct(col).alias("nc"), F.count(F.lit(1)).alias("n")).first()
+    n_blocks, n_chunks = plan_sizes(int(counts["nc"] or 0), int(counts["n"] or 0))
     index = column_index(cells, col, n_blocks)
     located = (cells.select(F.col(row).alias("r"), F.col(col), F.col(value).cast("double")
                             .alias("v"))

@@ -42,6 +42,17 @@ def read_csv_report(spark: SparkSession, path: str, schema: T.StructType) -> Dat
             .csv(path))
 
 
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` and return the table read back.
+
+    Used where a plan reads one intermediate result several times: the
+    result is computed once, and the lineage is cut at a shared folder
+    (a lost executor then costs a re-read, not a recomputation).
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def stage_json(df: DataFrame, path: str, schema: T.StructType) -> DataFrame:
     """Hand a table off as JSON Lines and read it back with a declared schema.
 

@@ -62,7 +62,8 @@ def test_related_pairs_and_neighbours_match_dense(spark, folder):
 def test_gram_matches_numpy_with_hot_row_and_column(spark, monkeypatch):
     # Small blocks and chunks so that the 40 x 30 matrix spans many groups.
     monkeypatch.setattr(gram_module, "BLOCK_COLUMNS", 7)
-    monkeypatch.setattr(gram_module, "CHUNK_ROWS", 6)
+    monkeypatch.setattr(gram_module, "GROUP_CELLS", 20)
+    monkeypatch.setattr(gram_module, "PAIR_BATCH", 15)
     rng = np.random.default_rng(3)
     x = (rng.random((40, 30)) < 0.15) * rng.integers(1, 6, size=(40, 30))
     x[0, :] = rng.integers(1, 6, size=30)      # a user who rated everything
