@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def ordered_rank(df: DataFrame, partition: Sequence[str], order: Sequence[Column],
@@ -74,3 +75,38 @@ def null_safe_join_cond(left: DataFrame, right: DataFrame, cols: Sequence[str])
         part = left[c].eqNullSafe(right[c])
         cond = part if cond is None else cond & part
     return cond
+
+
+def global_positions(df: DataFrame, order: Sequence[Column], name: str = "pos",
+                     partition: Sequence[str] = ()) -> DataFrame:
+    """Number rows 1, 2, ... in ``order`` (within each ``partition`` key)
+    without moving all rows of a key to one task.
+
+    The rows are range-partitioned by the sort; the row count of every
+    (task partition, key) is taken and summed into offsets on the driver,
+    one small row per combination, and a row's position is its offset plus
+    its place within its task partition.  Meant for few keys (search terms,
+    or none); ``order`` must end with a unique key.
+    """
+    spark = df.sparkSession
+    keys = list(partition)
+    tagged = (df.orderBy(*[F.col(k) for k in keys], *order)
+                .withColumn("_part", F.spark_partition_id())
+                .withColumn("_mono", F.monotonically_increasing_id()))
+    counts = (tagged.groupBy("_part", *keys)
+                    .agg(F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first"))
+                    .collect())
+    running: dict[tuple, int] = {}
+    offsets = []
+    for r in sorted(counts, key=lambda r: r["_part"]):
+        key = tuple(r[k] for k in keys)
+        offsets.append((r["_part"], *key, running.get(key, 0), r["_first"]))
+        running[key] = running.get(key, 0) + r["_n"]
+    key_fields = [tagged.schema[k] for k in keys]
+    schema = T.StructType([T.StructField("_part", T.IntegerType()), *key_fields,
+                           T.StructField("_offset", T.LongType()),
+                           T.StructField("_first", T.LongType())])
+    table = spark.createDataFrame(offsets, schema)
+    return (tagged.join(F.broadcast(table), ["_part", *keys])
+                  .withColumn(name, F.col("_offset") + F.col("_mono") - F.col("_first") + 1)
+                  .drop("_part", "_mono", "_offset", "_first"))

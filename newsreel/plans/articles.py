@@ -19,7 +19,7 @@ from newsreel.functions.html import article_parts_udf, result_links_udf, source_
 from newsreel.functions.text import (WHITESPACE_CLASS, clean_text, collapse_whitespace,
                                      hash_score, normalise_label, word_count)
 from newsreel.operators.minhash import near_duplicates
-from newsreel.operators.relational import ordered_rank, pick_by
+from newsreel.operators.relational import global_positions, ordered_rank, pick_by
 from newsreel.schemas import SENTIMENT_SCORES
 from newsreel.session import input_tag, job_path, ship_package
 from newsreel.sources.sinks import read_latest, version_path, write_version
@@ -318,8 +318,12 @@ def search_matches(search_terms: DataFrame, articles: DataFrame) -> DataFrame:
 def search(search_terms: DataFrame, article_pages: DataFrame) -> DataFrame:
     """Matches ranked per term by page id."""
     matches = search_matches(search_terms, stored_articles(article_pages))
-    ranked = ordered_rank(matches, ["term_pos"], [F.col("page_id")], name="hit_rank")
-    return ranked.select("term_pos", "ticker", "hit_rank", "url", "page_id")
+    # A popular name can match a large share of all articles, so the ranks
+    # are numbered without gathering one term's matches in one task.
+    ranked = global_positions(matches, [F.col("page_id")], name="hit_rank",
+                              partition=["term_pos"])
+    return ranked.select("term_pos", "ticker", F.col("hit_rank").cast("int").alias("hit_rank"),
+                         "url", "page_id")
 
 
 def search_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -118,3 +118,13 @@ def test_near_duplicates_against_brute_force(spark):
             assert (a, b) in got
         if (a, b) in got:
             assert j >= 0.7 and abs(got[(a, b)] - j) <= 0.1
+
+
+def test_search_hit_ranks_follow_page_order(spark):
+    from pyspark.sql import Window
+    tables = data_dir("sf0.01")
+    got = articles.search_corpus(spark, tables)
+    w = Window.partitionBy("term_pos").orderBy("page_id")
+    want = got.withColumn("want", F.row_number().over(w))
+    assert want.where(F.col("want") != F.col("hit_rank")).count() == 0
+    assert got.select("term_pos", "url").distinct().count() == got.count()

@@ -77,3 +77,28 @@ def test_gram_matches_numpy_with_hot_row_and_column(spark, monkeypatch):
     want = {(f"t{a:02d}", f"t{b:02d}"): (float(g[a, b]), int(n[a, b]))
             for a, b in itertools.combinations(range(30), 2) if n[a, b] > 0}
     assert got == want
+
+
+def test_global_positions_are_dense_and_ordered(spark):
+    from pyspark.sql import functions as F
+    from newsreel.operators.relational import global_positions
+    rows = [(i % 7, f"k{i:03d}") for i in range(200)]
+    df = spark.createDataFrame(rows, "h int, key string").repartition(5)
+    got = [(r.pos, r.h, r.key) for r in
+           global_positions(df, [F.col("h"), F.col("key")]).orderBy("pos").collect()]
+    want = sorted(rows)
+    assert [p for p, _, _ in got] == list(range(1, 201))
+    assert [(h, k) for _, h, k in got] == want
+
+
+def test_positions_within_keys(spark):
+    from pyspark.sql import functions as F
+    from newsreel.operators.relational import global_positions
+    # One key holds most rows, as a popular search term would.
+    rows = [(0 if i % 4 else 1, i) for i in range(300)]
+    df = spark.createDataFrame(rows, "k int, v long").repartition(6)
+    got = sorted((r.k, r.pos, r.v) for r in
+                 global_positions(df, [F.col("v")], partition=["k"]).collect())
+    for key in (0, 1):
+        vals = sorted(v for k, v in rows if k == key)
+        assert [(p, v) for k, p, v in got if k == key] == list(zip(range(1, len(vals) + 1), vals))
