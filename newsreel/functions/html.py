@@ -165,7 +165,7 @@ class PageScanner(HTMLParser):
         self.close()
         self._pop_to(0)
 
-    # -- driver -----------------------------------------------------------
+    # -- entry point ------------------------------------------------------
     def scan(self, html: str, base_url: str = "") -> "PageScanner":
         self.base_url = base_url or ""
         try:

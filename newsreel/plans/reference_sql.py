@@ -291,3 +291,63 @@ SELECT url, list_sort(list_distinct(list(label))) AS labels, count(*) AS n_rows,
        first(label ORDER BY labeled_at DESC, label DESC) AS latest_label
 FROM v GROUP BY url HAVING count(DISTINCT label) >= 2
 """
+
+# Result links by regular expressions over the start tags, in document
+# order: storyhub <a> tags with data-sectiontype="default", briefnotes tags
+# whose class has the token c-search-result; hrefs resolved against the
+# page url (absolute, host-relative, or relative to the page's folder).
+EXTRACT_RESULT_LINKS_SQL = r"""
+WITH tags AS (
+  SELECT page_id, source, url,
+         unnest(regexp_extract_all(html, '<[a-zA-Z][^>]*>')) AS tag,
+         unnest(generate_series(1, len(regexp_extract_all(html, '<[a-zA-Z][^>]*>')))) AS n
+  FROM search_pages),
+kept AS (
+  SELECT page_id, url, n,
+         replace(replace(replace(trim(regexp_extract(tag, 'href="([^"]*)"', 1)),
+                 '&quot;', '"'), '&#39;', ''''), '&amp;', '&') AS href
+  FROM tags
+  WHERE regexp_matches(tag, '\shref="')
+    AND ((source = 'storyhub' AND regexp_matches(tag, '^<a\s')
+          AND regexp_matches(tag, '\sdata-sectiontype="default"'))
+      OR (source = 'briefnotes'
+          AND regexp_matches(tag, '\sclass="([^"]*\s)?c-search-result(\s[^"]*)?"'))))
+SELECT page_id,
+       CAST(row_number() OVER (PARTITION BY page_id ORDER BY n) AS INTEGER) AS position,
+       CASE WHEN regexp_matches(href, '^[a-zA-Z][a-zA-Z0-9+.-]*:') THEN href
+            WHEN href LIKE '/%' THEN regexp_extract(url, '^([a-zA-Z]+://[^/?#]*)', 1) || href
+            ELSE regexp_extract(url, '^([a-zA-Z]+://[^?#]*/)', 1) || href END AS url
+FROM kept
+"""
+
+# The first five distinct result links of each search page.
+_TAKEN_LINKS = f"""
+WITH links AS ({EXTRACT_RESULT_LINKS_SQL}),
+     firsts AS (SELECT page_id, url, min(position) AS p FROM links GROUP BY 1, 2),
+     taken AS (SELECT page_id, url AS article_url,
+                      CAST(row_number() OVER (PARTITION BY page_id ORDER BY p) AS INTEGER)
+                        AS link_rank
+               FROM firsts QUALIFY link_rank <= 5)
+"""
+
+UNRESOLVED_LINKS_SQL = _TAKEN_LINKS + """
+SELECT page_id, link_rank, article_url FROM taken
+WHERE article_url NOT IN (SELECT url FROM article_pages)
+"""
+
+SEARCH_LINKS_SQL = _TAKEN_LINKS + """
+SELECT t.page_id, s.source, s.ticker, t.link_rank, t.article_url
+FROM taken t JOIN search_pages s ON s.page_id = t.page_id
+"""
+
+SEARCH_HIT_SUMMARY_SQL = _TAKEN_LINKS + """,
+     pages AS (SELECT source, ticker, count(*) AS n_searches FROM search_pages GROUP BY 1, 2),
+     hits AS (SELECT s.source, s.ticker, count(*) AS n_links,
+                     count(DISTINCT t.article_url) AS n_urls,
+                     count(DISTINCT t.article_url) FILTER (
+                       WHERE t.article_url IN (SELECT url FROM article_pages)) AS n_resolved
+              FROM taken t JOIN search_pages s ON s.page_id = t.page_id GROUP BY 1, 2)
+SELECT p.source, p.ticker, p.n_searches, coalesce(h.n_links, 0) AS n_links,
+       coalesce(h.n_urls, 0) AS n_urls, coalesce(h.n_resolved, 0) AS n_resolved
+FROM pages p LEFT JOIN hits h ON h.source = p.source AND h.ticker = p.ticker
+"""
