@@ -110,3 +110,26 @@ def global_positions(df: DataFrame, order: Sequence[Column], name: str = "pos",
     return (tagged.join(F.broadcast(table), ["_part", *keys])
                   .withColumn(name, F.col("_offset") + F.col("_mono") - F.col("_first") + 1)
                   .drop("_part", "_mono", "_offset", "_first"))
+
+
+def rank_by_ranges(df: DataFrame, partition: Sequence[str], key: str, name: str = "rank",
+                   width: int = 1 << 20) -> DataFrame:
+    """Number rows 1, 2, ... per ``partition`` by an integer ``key`` that is
+    unique within each partition, in one plan.
+
+    Rows are numbered inside (partition, key range of ``width``) groups,
+    which hold at most ``width`` rows whatever the partition's size; each
+    group's offset is the running total of the counts of the partition's
+    earlier ranges, a window over one row per non-empty range.
+    """
+    parts = list(partition)
+    ranged = df.withColumn("_range", F.floor(F.col(key) / width))
+    inner = ranged.withColumn(
+        "_inner", F.row_number().over(Window.partitionBy(*parts, "_range").orderBy(key)))
+    sizes = ranged.groupBy(*parts, "_range").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*parts).orderBy("_range") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    return (inner.join(offsets.select(*parts, "_range", "_offset"), [*parts, "_range"])
+                 .withColumn(name, F.col("_offset") + F.col("_inner"))
+                 .drop("_range", "_inner", "_offset"))

@@ -19,10 +19,10 @@ from newsreel.functions.html import article_parts_udf, result_links_udf, source_
 from newsreel.functions.text import (WHITESPACE_CLASS, clean_text, collapse_whitespace,
                                      hash_score, normalise_label, word_count)
 from newsreel.operators.minhash import near_duplicates
-from newsreel.operators.relational import global_positions, ordered_rank, pick_by
+from newsreel.operators.relational import ordered_rank, pick_by, rank_by_ranges
 from newsreel.schemas import SENTIMENT_SCORES
 from newsreel.session import input_tag, job_path, ship_package
-from newsreel.sources.sinks import read_latest, version_path, write_version
+from newsreel.sources.sinks import materialize, read_latest, version_path, write_version
 from newsreel.sources.tables import Tables
 
 LINKS_PER_SEARCH = 5
@@ -315,20 +315,28 @@ def search_matches(search_terms: DataFrame, articles: DataFrame) -> DataFrame:
                  .select("term_pos", "ticker", "url", "page_id", "fetched_at"))
 
 
-def search(search_terms: DataFrame, article_pages: DataFrame) -> DataFrame:
-    """Matches ranked per term by page id."""
-    matches = search_matches(search_terms, stored_articles(article_pages))
-    # A popular name can match a large share of all articles, so the ranks
-    # are numbered without gathering one term's matches in one task.
-    ranked = global_positions(matches, [F.col("page_id")], name="hit_rank",
-                              partition=["term_pos"])
+def rank_matches(matches: DataFrame) -> DataFrame:
+    """Matches numbered per term by page id.
+
+    A popular name can match a large share of all articles, so the ranks
+    are numbered by page-id ranges, without gathering one term's matches in
+    one task.  The numbering reads its input twice; pass a written table.
+    """
+    ranked = rank_by_ranges(matches, ["term_pos"], "page_id", name="hit_rank")
     return ranked.select("term_pos", "ticker", F.col("hit_rank").cast("int").alias("hit_rank"),
                          "url", "page_id")
 
 
+def search(search_terms: DataFrame, article_pages: DataFrame, work: str) -> DataFrame:
+    """Matches of every term, written under ``work`` once, then ranked."""
+    matches = search_matches(search_terms, stored_articles(article_pages))
+    return rank_matches(materialize(matches, f"{work}/search_matches"))
+
+
 def search_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return search(t.search_terms, t.article_pages)
+    return search(t.search_terms, t.article_pages,
+                  job_path(spark, "tables", input_tag(tables_dir)))
 
 
 def mentions_per_day(search_terms: DataFrame, article_pages: DataFrame) -> DataFrame:

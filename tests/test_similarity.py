@@ -102,3 +102,14 @@ def test_positions_within_keys(spark):
     for key in (0, 1):
         vals = sorted(v for k, v in rows if k == key)
         assert [(p, v) for k, p, v in got if k == key] == list(zip(range(1, len(vals) + 1), vals))
+
+
+def test_rank_by_ranges_with_small_ranges(spark):
+    from newsreel.operators.relational import rank_by_ranges
+    # One key holds most rows and the ids spread over many small ranges.
+    rows = [(0 if i % 5 else 1, i * 7 + 3) for i in range(400)]
+    df = spark.createDataFrame(rows, "k int, id long").repartition(4)
+    got = sorted((r.k, r.rank, r.id) for r in rank_by_ranges(df, ["k"], "id", width=50).collect())
+    for key in (0, 1):
+        ids = sorted(i for k, i in rows if k == key)
+        assert [(p, i) for k, p, i in got if k == key] == list(zip(range(1, len(ids) + 1), ids))
