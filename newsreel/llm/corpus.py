@@ -14,7 +14,7 @@ from newsreel.session import job_path, run_tag, ship_package
 
 #: Bytes of text that one numpy or Python step works on at a time.
 SLICE_BYTES = 4 << 20
-#: Text per group of documents that is processed together (see ``with_group``).
+#: Text per group of documents that is processed together (see ``group_of``).
 GROUP_BYTES = 24 << 20
 
 
@@ -68,18 +68,12 @@ def group_count(docs: DataFrame, text_col: str) -> int:
     return max(1, -(-total // GROUP_BYTES))
 
 
-def with_group(docs: DataFrame, id_col: str, text_col: str, groups: int) -> DataFrame:
-    """(grp, id, text): documents dealt evenly into ``groups`` by content.
+def group_of(id_col: str, text_col: str, groups: int) -> Column:
+    """Deals documents evenly into ``groups`` by their content.
 
     The group follows from the row itself, so any task that reads the row
-    again finds the same group.  Copies have other ids and spread; rows equal
-    in id and text share a group.
+    again finds the same group.  Copies have other ids and so spread; rows
+    equal in id and text share a group.
     """
-    return docs.select(
-        F.pmod(F.xxhash64(F.col(id_col), F.octet_length(text_col), F.substring(text_col, 1, 64)),
-               F.lit(groups)).cast("int").alias("grp"),
-        F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-
-
-def hex_sha256(column: Column) -> Column:
-    return F.sha2(column.cast("binary"), 256)
+    mixed = F.xxhash64(F.col(id_col), F.octet_length(text_col), F.substring(text_col, 1, 64))
+    return F.pmod(mixed, F.lit(groups)).cast("int")

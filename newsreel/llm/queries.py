@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsreel.llm import bpe, prefix_counts, sharding, simhash, token_store
+from newsreel.llm import bpe, context_weighting, decontamination, prefix_counts, quality, sharding, simhash, substrings, token_store
 from newsreel.llm.corpus import read_corpus, run_folder
 
 SHARDS = tuple(f"shard-{i:03d}" for i in range(256))
@@ -59,3 +59,33 @@ def store_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint of each document, and the near duplicates it belongs to."""
     return simhash.near_duplicates(read_corpus(spark, tables_dir), words=3, distance=2)
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality counts of each document and whether the rules keep it."""
+    return quality.quality_report(read_corpus(spark, tables_dir))
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document lie in passages of benchmark items."""
+    found = decontamination.contamination(read_corpus(spark, tables_dir), read_corpus(spark, tables_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", "n_items",
+                        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), "contaminated")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without passages that occur elsewhere."""
+    docs = read_corpus(spark, tables_dir).select("doc_id", "text")
+    kept = F.array_join(quality.words_of(F.col("text")), " ")
+    return substrings.remove_repeats(docs).select(
+        "doc_id", "n_words", "n_removed", F.sha2(kept.cast("binary"), 256).alias("kept_sha256"))
+
+
+def score_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of each document under a model of the training folds.
+
+    Every fifth document, by a checksum of its id, is held out from training.
+    """
+    docs = read_corpus(spark, tables_dir)
+    trains = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 != 1, F.lit(True))
+    return context_weighting.score_documents(docs, trains)
