@@ -228,3 +228,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     owner = rooted.join(lowest, "root").select("fp", "component_id")
     return prints.join(owner, "fp").select(
         F.col("id").alias(id_col), F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 3,
+             distance: int = 2) -> DataFrame:
+    """The rows of ``docs`` with the smallest id of each group of near duplicates.
+
+    Rows without an id are kept only where no row of the group has one.  Of rows
+    equal in id and text one stays.
+    """
+    key = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"))
+    keyed = docs.select(F.struct("*").alias("row"), key.alias("key"))
+    groups = near_duplicates(keyed.select("key", F.col("row")[text_col].alias("text")), "key", "text", words, distance)
+    first = stored(groups.where("key = component_id").select("key").distinct(), "kept-documents")
+    return keyed.join(first, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
