@@ -1,3 +1,67 @@
-"""Clean a table of documents for language-model training, stage by stage."""
+"""Clean a table of documents for language-model training, stage by stage.
 
-STAGES = []
+Each stage takes (spark, docs, tables_dir) and returns what the next one works
+on; in between, the documents are written to the shared work folder, so a lost
+executor never costs more than the current stage.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from newsreel.llm import bpe, decontamination, quality, simhash, substrings
+from newsreel.llm.corpus import read_corpus, stored
+from newsreel.llm.queries import tokenizer_file
+from newsreel.session import ship_package
+
+
+def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents that no quality rule rejects."""
+    return quality.keep_good(docs)
+
+
+def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """One document of each group of near duplicates."""
+    ship_package(spark)
+    return simhash.keep_one(docs, words=3, distance=2)
+
+
+def without_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """All documents, without the passages that they share.
+
+    A document that consists of such passages stays, with an empty text.
+    """
+    ship_package(spark)
+    cut = substrings.remove_repeats(docs)
+    return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+
+
+def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents that share no passage with a benchmark item."""
+    return decontamination.without_contaminated(docs, read_corpus(spark, tables_dir, "benchmark"))
+
+
+def encoded(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """(doc_id, token_ids, text): BPE ids of each document, and the text they decode to."""
+    ship_package(spark)
+    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    found = bpe.decode_documents(bpe.encode_documents(docs, ranks), ranks)
+    return found.select("doc_id", "token_ids", F.col("decoded").cast("string").alias("text"))
+
+
+STAGES = [
+    ("quality rules", good_documents),
+    ("near duplicates", one_of_each),
+    ("repeated passages", without_repeats),
+    ("benchmark passages", without_benchmarks),
+    ("token ids", encoded),
+]
+
+
+def run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All stages, from the ``documents`` table on."""
+    docs = read_corpus(spark, tables_dir)
+    for name, stage in STAGES:
+        docs = stored(stage(spark, docs, tables_dir), f"stage-{name.replace(' ', '-')}")
+    return docs
