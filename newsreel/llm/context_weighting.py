@@ -194,7 +194,7 @@ def train(grams: DataFrame) -> ByteModel:
     unseen = max(1, int((~seen).sum()))
 
     def probabilities(mixed: np.ndarray) -> np.ndarray:
-        logs = byte_log10(np.clip(mixed, 1e-9, 1 - 1e-9))
+        logs = byte_log10(np.clip(mixed, 1e-6, 1 - 1e-6))
         last = np.log10(np.power(10.0, logs[:, ~seen]).sum(axis=1) / unseen + 1e-30) if (~seen).any() else np.full(len(logs), -9)
         return np.column_stack([logs[:, seen], last]).astype(np.float32)
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,17 +37,34 @@ CACHED_WORDS = 400_000
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
 
-_known: dict[bytes, int] = {}
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
-def word_codes(words: list[bytes]) -> np.ndarray:
-    """A 64-bit hash of each word; words are hashed once while remembered."""
+class WordHashes(dict):
+    """The 64-bit hash of each word that was looked up."""
+
+    def __missing__(self, word: bytes) -> int:
+        found = self[word] = xxhash.xxh64_intdigest(word)
+        return found
+
+
+_known = WordHashes()
+
+
+def word_codes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words of the texts, and how many each text has."""
     if len(_known) > CACHED_WORDS:
         _known.clear()
-    for word in set(words).difference(_known):
-        _known[word] = xxhash.xxh64_intdigest(word)
-    return np.fromiter(map(_known.__getitem__, words), np.uint64, len(words))
+    split = [t.split() for t in texts]
+    counts = np.array(list(map(len, split)), np.int64)
+    return np.fromiter(map(_known.__getitem__, chain.from_iterable(split)), np.uint64, int(counts.sum())), counts
+
+
+def window_starts(counts: np.ndarray) -> np.ndarray:
+    """Where windows start that lie within one text, in all words of the texts."""
+    sizes = np.maximum(counts - WINDOW + 1, 0)
+    first = np.cumsum(counts) - counts
+    return np.repeat(first - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
 
 
 def run_hashes(codes: np.ndarray, size: int, base: int = 0) -> np.ndarray:
@@ -90,14 +108,16 @@ def repeated_cells(docs: DataFrame, text_col: str, cells: int) -> np.ndarray:
     """One bit per cell of the merged sketch: whether it counts two or more."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, most=16 << 20):
-            runs = []
-            for text in texts_of(part):
-                low = anchors(word_codes(text.split()))
-                # Neighbouring windows share a run, which counts once.  Repeats inside a
-                # document need no count: its own group compares all its windows.
-                runs.append(low[np.append(True, low[1:] != low[:-1])] if len(low) else low)
-            found, n = np.unique(np.concatenate(cells_of(np.concatenate(runs), cells)), return_counts=True)
+        for part in text_slices(batches, most=8 << 20):
+            codes, counts = word_codes(texts_of(part))
+            at = window_starts(counts)
+            if not len(at):
+                continue
+            # Neighbouring windows of a text share a run, which counts once.  Repeats inside
+            # a text need no count: its own group compares all its windows.
+            low = anchors(codes)[at]
+            new = np.append(True, (low[1:] != low[:-1]) | (np.diff(at) > 1))
+            found, n = np.unique(np.concatenate(cells_of(low[new], cells)), return_counts=True)
             cuts = np.flatnonzero(np.diff(found // BLOCK_CELLS, prepend=-1))
             for a, b in zip(cuts.tolist(), [*cuts[1:].tolist(), len(found)]):
                 own = (found[a:b] % BLOCK_CELLS * 2 + (n[a:b] > 1)).astype(np.uint32)
@@ -179,10 +199,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def candidates(table: pa.Table) -> pa.Table:
         found = []
         for part in text_slices(table.to_batches()):
-            for text in texts_of(part):
-                codes = word_codes(text.split())
-                if len(codes) >= WINDOW:
-                    found.append(window_hashes(codes)[maybe_repeated(anchors(codes), shared.value, cells)])
+            codes, counts = word_codes(texts_of(part))
+            at = window_starts(counts)
+            if len(at):
+                found.append(window_hashes(codes)[at[maybe_repeated(anchors(codes)[at], shared.value, cells)]])
         own = np.concatenate([*found, window_hashes(np.zeros(0, np.uint64))])
         own = own[np.argsort(own["hash"], kind="stable")]
         first = np.flatnonzero(np.append(True, unlike(own))[:len(own)])
@@ -194,9 +214,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         known = np.empty(len(right), [("hash", np.int64), ("check", np.int32)])
         known["hash"], known["check"] = right.column("hash").to_numpy(), right.column("check").to_numpy()
         known = known[np.argsort(known["hash"])]
-        codes = [[word_codes(t.split()) for t in texts_of(part)] for part in text_slices(left.to_batches())]
-        codes = [c for part in codes for c in part]
-        own = np.concatenate([window_hashes(c) for c in codes]) if codes else known[:0]
+        found, words = [known[:0]], []
+        for part in text_slices(left.to_batches()):
+            codes, counts = word_codes(texts_of(part))
+            found.append(window_hashes(codes)[window_starts(counts)])
+            words += counts.tolist()
+        own = np.concatenate(found)
         order = np.argsort(own["hash"], kind="stable")
         ordered = own[order]
         same = ~unlike(ordered)
@@ -207,17 +230,19 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             at = np.minimum(np.searchsorted(known["hash"], own["hash"]), len(known) - 1)
             repeated |= (known["hash"][at] == own["hash"]) & (known["check"][at] == own["check"])
         texts, n_words, n_removed, start = [], [], [], 0
-        for text, c in zip((t.as_py() for t in left.column("text")), codes):
-            windows = max(0, len(c) - WINDOW + 1)
-            marks = np.zeros(len(c) + 1, np.int32)
-            hit = np.flatnonzero(repeated[start:start + windows])
-            marks[hit] += 1
-            marks[hit + WINDOW] -= 1
-            removed = np.cumsum(marks[:-1]) > 0
-            start += windows
-            n_words.append(len(c))
-            n_removed.append(int(removed.sum()))
-            texts.append(cut_words(text.encode(), removed).decode() if n_removed[-1] else text)
+        for text, n in zip((t.as_py() for t in left.column("text")), words):
+            hit = np.flatnonzero(repeated[start:start + max(0, n - WINDOW + 1)])
+            start += max(0, n - WINDOW + 1)
+            n_words.append(n)
+            n_removed.append(0)
+            if len(hit):
+                marks = np.zeros(n + 1, np.int32)
+                marks[hit] += 1
+                marks[hit + WINDOW] -= 1
+                removed = np.cumsum(marks[:-1]) > 0
+                n_removed[-1] = int(removed.sum())
+                text = cut_words(text.encode(), removed).decode() if n_removed[-1] < n else ""
+            texts.append(text)
         return pa.table({"rest": left.column("rest"), "text": pa.array(texts, pa.string()),
                          "n_words": pa.array(n_words, pa.int64()), "n_removed": pa.array(n_removed, pa.int64())})
 

@@ -49,7 +49,7 @@ class WordEncoder:
         split = [t.split() for t in texts]
         if len(self.words) > CACHED_WORDS:
             self.words.clear()
-        new = list({w for words in split for w in words if w not in self.words})
+        new = list(set().union(*split).difference(self.words))
         for start in range(0, len(new), 20_000):
             part = new[start:start + 20_000]
             found = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
