@@ -113,7 +113,10 @@ class PageScanner(HTMLParser):
         attrs = {k: ("" if v is None else v) for k, v in reversed(attrs)}
         if self.want_links and self._is_link(tag, attrs):
             href = attrs["href"].strip(" \t\n\r\f")
-            self.links.append(urljoin(self.base_url, href))
+            try:
+                self.links.append(urljoin(self.base_url, href))
+            except ValueError:
+                pass  # no address; the links after it still count
         if tag in P_CLOSERS and self.p_depth is not None:
             self._pop_to(self.p_depth)
         if tag == "br":

@@ -149,8 +149,10 @@ def gram(cells: DataFrame, row: str, col: str, value: str) -> DataFrame:
                     .join(index, col)
                     .withColumn("chunk", F.pmod(F.xxhash64(F.col("r")), F.lit(n_chunks))
                                 .cast("int")))
-    other = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("other")
-    spread = (located.select("chunk", "r", "block", "idx", "v", other)
+    # A row's cells meet only in the blocks that the row has cells in.
+    occupied = located.groupBy("r").agg(F.collect_set("block").alias("blocks"))
+    spread = (located.join(occupied, "r")
+                     .select("chunk", "r", "block", "idx", "v", F.explode("blocks").alias("other"))
                      .select("chunk", "r", "block", "idx", "v",
                              F.least("block", "other").alias("lo"),
                              F.greatest("block", "other").alias("hi")))

@@ -21,9 +21,9 @@ from newsreel.functions.text import (WHITESPACE_CLASS, clean_text, collapse_whit
 from newsreel.operators.minhash import near_duplicates
 from newsreel.operators.relational import ordered_rank, pick_by, rank_by_ranges
 from newsreel.schemas import SENTIMENT_SCORES
-from newsreel.session import input_tag, job_path, ship_package
-from newsreel.sources.sinks import materialize, read_latest, version_path, write_version
-from newsreel.sources.tables import Tables
+from newsreel.session import input_tag, job_path, run_tag, ship_package
+from newsreel.sources.sinks import materialize, version_path, write_version
+from newsreel.sources.tables import Tables, read_table_or_empty
 
 LINKS_PER_SEARCH = 5
 
@@ -136,14 +136,10 @@ def upsert(store: DataFrame, batch: DataFrame, key: str = "title") -> DataFrame:
     return kept.unionByName(batch.select(*store.columns))
 
 
-def upsert_store(spark: SparkSession, root: str, batch: DataFrame,
-                 seed: DataFrame | None = None, version: int | None = None) -> DataFrame:
-    """Upsert ``batch`` into the versioned store at ``root`` and return the
-    new version.  A missing store starts from ``seed`` (or empty)."""
-    current = read_latest(spark, root, SENTIMENT_SCORES)
-    if current is None:
-        current = seed if seed is not None else spark.createDataFrame([], SENTIMENT_SCORES)
-    v = write_version(upsert(current, batch), root, version)
+def upsert_store(spark: SparkSession, root: str, batch: DataFrame, before: DataFrame) -> DataFrame:
+    """Upsert ``batch`` into the store as it is ``before`` the run, commit the
+    result as a new version at ``root`` and return it."""
+    v = write_version(upsert(before, batch), root)
     return spark.read.schema(SENTIMENT_SCORES).parquet(version_path(root, v))
 
 
@@ -152,10 +148,12 @@ def score_store_root(spark: SparkSession, tables_dir: str) -> str:
 
 
 def article_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score the collected articles and upsert them into ``sentiment_scores``;
+    a missing store is created."""
     t = Tables(spark, tables_dir)
     batch = score_batch(collect(t.search_pages, t.article_pages))
     return upsert_store(spark, score_store_root(spark, tables_dir), batch,
-                        seed=t.sentiment_scores)
+                        read_table_or_empty(spark, tables_dir, "sentiment_scores"))
 
 
 def upsert_changes(before: DataFrame, batch: DataFrame) -> DataFrame:
@@ -176,7 +174,7 @@ def upsert_changes(before: DataFrame, batch: DataFrame) -> DataFrame:
 def score_upsert_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     batch = score_batch(collect(t.search_pages, t.article_pages))
-    return upsert_changes(t.sentiment_scores, batch)
+    return upsert_changes(read_table_or_empty(spark, tables_dir, "sentiment_scores"), batch)
 
 
 def score_every_article(article_pages: DataFrame) -> DataFrame:
@@ -336,7 +334,7 @@ def search(search_terms: DataFrame, article_pages: DataFrame, work: str) -> Data
 def search_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return search(t.search_terms, t.article_pages,
-                  job_path(spark, "tables", input_tag(tables_dir)))
+                  job_path(spark, "tables", input_tag(tables_dir), run_tag()))
 
 
 def mentions_per_day(search_terms: DataFrame, article_pages: DataFrame) -> DataFrame:

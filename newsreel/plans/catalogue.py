@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from newsreel.operators.relational import ordered_rank, pick_by
 from newsreel.plans.ratings import MIN_RATERS, TOP_N_MOVIES
 from newsreel.schemas import MOVIE_COLUMNS, MOVIES
-from newsreel.session import input_tag, job_path
+from newsreel.session import input_tag, job_path, run_tag
 from newsreel.sources.archives import archive_members, expand_archives, member_base
 from newsreel.sources.delimited import (decode_latin1, drop_trailing_cr, parse_catalogue_lines,
                                         parse_rating_lines, parse_user_lines)
-from newsreel.sources.sinks import read_latest, version_path, write_version
+from newsreel.sources.sinks import materialize, read_latest, version_path, write_version
 from newsreel.sources.tables import Tables
 
 FEED_COLUMNS = ["file_name", "line_no", *MOVIE_COLUMNS]
@@ -46,7 +46,7 @@ def feed_quarantine(parsed: DataFrame) -> DataFrame:
 
 def load_catalogue_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = parse_feed(Tables(spark, tables_dir).movie_lines)
-    root = job_path(spark, "tables", input_tag(tables_dir))
+    root = job_path(spark, "tables", input_tag(tables_dir), run_tag())
     feed_rows(parsed).write.mode("overwrite").parquet(f"{root}/catalogue_feed")
     feed_quarantine(parsed).write.mode("overwrite").parquet(f"{root}/catalogue_feed_quarantine")
     return spark.read.parquet(f"{root}/catalogue_feed")
@@ -136,7 +136,7 @@ def ingest_archives(archives: DataFrame, out_root: str) -> dict[str, str]:
 
 
 def ingest_rating_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = job_path(spark, "tables", input_tag(tables_dir), "archives")
+    root = job_path(spark, "tables", input_tag(tables_dir), run_tag(), "archives")
     paths = ingest_archives(Tables(spark, tables_dir).rating_archives, root)
     return spark.read.parquet(paths["ratings"]).select(
         "archive_name", "member", "user_id", "item_id", "rating", "rated_at")
@@ -150,18 +150,22 @@ def top_rated_per_archive(ratings: DataFrame, items: DataFrame, k: int = TOP_N_M
                     .agg(F.count_distinct("user_id").alias("n_users"),
                          F.avg("rating").alias("mean_rating"))
                     .where(F.col("n_users") > min_users))
+    # A catalogue may list an id twice; the first title by name stands for it.
+    titles = items.groupBy("archive_name", "item_id").agg(F.min("title").alias("title"))
     best = ordered_rank(stats, ["archive_name"],
                         [F.col("mean_rating").desc_nulls_last(), F.col("item_id").asc()], k)
-    return (best.join(items.select("archive_name", "item_id", "title"),
-                      ["archive_name", "item_id"])
+    return (best.join(titles, ["archive_name", "item_id"])
                 .select("archive_name", "rank", "item_id", "mean_rating", "title"))
 
 
 def archive_top_rated_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    tables = archive_tables(Tables(spark, tables_dir).rating_archives)
-    out = top_rated_per_archive(tables["ratings"], tables["items"])
+    root = job_path(spark, "tables", input_tag(tables_dir), run_tag(), "archives")
+    paths = ingest_archives(Tables(spark, tables_dir).rating_archives, root)
+    out = materialize(top_rated_per_archive(spark.read.parquet(paths["ratings"]), spark.read.parquet(paths["items"])),
+                      f"{root}/top_rated")
     path = job_path(spark, "reports", input_tag(tables_dir), "archive_top_rated_movies")
     (out.write.mode("overwrite").partitionBy("archive_name")
-        .option("header", True).option("escape", '"').csv(path))
+        .option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False).csv(path))
     return out
 

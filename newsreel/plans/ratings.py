@@ -23,8 +23,8 @@ from newsreel.operators.relational import ordered_rank, top_k
 from newsreel.operators.similarity import (correlation_order, correlations_to_anchor,
                                            user_title_cells)
 from newsreel.schemas import GENRE_NAMES, MOVIE_COLUMNS, RATINGS
-from newsreel.session import input_tag, job_path
-from newsreel.sources.sinks import stage_json, write_csv_report
+from newsreel.session import input_tag, job_path, run_tag
+from newsreel.sources.sinks import materialize, stage_json, write_csv_report
 from newsreel.sources.tables import Tables
 
 MIN_RATERS = 35          # an item needs strictly more distinct raters than this
@@ -44,6 +44,14 @@ def valid_timed_rating():
         (F.col("rated_at") >= F.to_timestamp(F.lit(VALID_FROM)))
 
 
+def publish(report: DataFrame, tables_dir: str, name: str) -> DataFrame:
+    """Compute a report once: store it, export it as CSV, and return what was stored."""
+    spark = report.sparkSession
+    kept = materialize(report, job_path(spark, "tables", input_tag(tables_dir), run_tag(), name))
+    write_csv_report(kept, job_path(spark, "reports", input_tag(tables_dir), name))
+    return kept
+
+
 # ---------------------------------------------------------------- mean age
 
 def mean_age(users: DataFrame) -> DataFrame:
@@ -55,9 +63,7 @@ def mean_age(users: DataFrame) -> DataFrame:
 
 def mean_age_by_occupation(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = mean_age(Tables(spark, tables_dir).users)
-    write_csv_report(out, job_path(spark, "reports", input_tag(tables_dir),
-                                   "mean_age_by_occupation"))
-    return out
+    return publish(out, tables_dir, "mean_age_by_occupation")
 
 
 # ------------------------------------------------------------- top rated
@@ -86,8 +92,7 @@ def top_rated(ratings: DataFrame, movies: DataFrame, k: int = TOP_N_MOVIES,
 def top_rated_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     out = top_rated(t.ratings, t.movies)
-    write_csv_report(out, job_path(spark, "reports", input_tag(tables_dir), "top_20_movies"))
-    return out
+    return publish(out, tables_dir, "top_20_movies")
 
 
 # ------------------------------------------------------------- top genres
@@ -139,8 +144,7 @@ def top_genre_per_group(ratings: DataFrame, users: DataFrame, movies: DataFrame,
 def top_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     out = top_genre_per_group(t.ratings, t.users, t.movies)
-    write_csv_report(out, job_path(spark, "reports", input_tag(tables_dir), "top_genres"))
-    return out
+    return publish(out, tables_dir, "top_genres")
 
 
 def top_genres_nonempty(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -160,11 +164,6 @@ def similar_titles(ratings: DataFrame, users: DataFrame, movies: DataFrame,
     return ranked.select("anchor", "rank", "title", "correlation")
 
 
-def anchor_title(movies: DataFrame, item_id: int):
-    """The title of one catalogue id, as a scalar subquery column."""
-    return movies.where(F.col("item_id") == item_id).select("title").scalar()
-
-
 def default_anchor(spark: SparkSession, tables_dir: str, item_id: int = 50) -> str | None:
     """Title of the given catalogue id (one row looked up by key)."""
     rows = (Tables(spark, tables_dir).movies.where(F.col("item_id") == item_id)
@@ -185,9 +184,7 @@ def similar_movies(spark: SparkSession, tables_dir: str, anchor: str | None = No
     if anchor is None:
         return spark.createDataFrame([], "anchor string, rank int, title string, correlation double")
     out = similar_titles(t.ratings, t.users, t.movies, anchor, top_n)
-    write_csv_report(out, job_path(spark, "reports", input_tag(tables_dir),
-                                   similar_report_name(anchor)))
-    return out
+    return publish(out, tables_dir, similar_report_name(anchor))
 
 
 def user_title_means(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -210,7 +207,7 @@ def enrich(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame
 
 def enriched_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    path = job_path(spark, "tables", input_tag(tables_dir), "enriched_ratings")
+    path = job_path(spark, "tables", input_tag(tables_dir), run_tag(), "enriched_ratings")
     enrich(t.ratings, t.users, t.movies).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -428,7 +425,7 @@ def unrated_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_ratings_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ratings handed off as JSON Lines and read back with the schema."""
-    path = job_path(spark, "handoff", input_tag(tables_dir), "ratings_json")
+    path = job_path(spark, "handoff", input_tag(tables_dir), run_tag(), "ratings_json")
     return stage_json(Tables(spark, tables_dir).ratings, path, RATINGS)
 
 

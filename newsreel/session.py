@@ -52,24 +52,16 @@ def apply_runtime_conf(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
-def is_local(spark: SparkSession) -> bool:
-    """True when the session runs in one JVM (``local`` master)."""
-    return spark.sparkContext.master.startswith("local")
-
-
 def work_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster the setting is required, so a job never falls back to a
-    folder that only one machine can see.  A ``local`` session (tests, a
-    laptop) without the setting gets a fresh folder of its own for the run.
+    The setting is required, so a job never falls back to a
+    folder that only one machine can see; tests set one of their own.
     """
     value = spark.conf.get(CHECKPOINT_KEY, None)
     if not value:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         value = jdir.get() if jdir.isDefined() else None
-    if not value and is_local(spark):
-        value = set_work_dir_if_unset(spark, tempfile.mkdtemp(prefix="newsreel-"))
     if not value:
         raise RuntimeError(
             f"{CHECKPOINT_KEY} is not set; point it at a shared folder "

@@ -72,18 +72,25 @@ def parse_user_lines(lines: DataFrame, text_col: str = "text") -> DataFrame:
                  .where(F.col("user_id").isNotNull()))
 
 
+# Epoch seconds of the first and last second that a timestamp can show.
+TIME_RANGE = (-62_135_596_800, 253_402_300_799)
+
+
 def parse_rating_lines(lines: DataFrame, text_col: str = "text") -> DataFrame:
     """Tab-separated user id, item id, rating, epoch seconds.  Only lines of
-    exactly four integer fields are kept; the time becomes a UTC timestamp."""
+    exactly four integer fields are kept, with a rating that fits an int and a
+    time in the years 1 to 9999; the time becomes a UTC timestamp."""
     parts = F.split(F.col(text_col), "\t", -1)
     ints = [F.expr(f"try_cast(get(_p, {i}) as bigint)") for i in range(4)]
     keep = (F.size("_p") == 4)
     for v in ints:
         keep = keep & v.isNotNull()
+    keep = keep & F.expr("try_cast(get(_p, 2) as int)").isNotNull()
+    keep = keep & ints[3].between(*TIME_RANGE)
     return (lines.withColumn("_p", parts).where(keep)
                  .select(*[c for c in lines.columns if c != text_col],
                          ints[0].alias("user_id"), ints[1].alias("item_id"),
-                         ints[2].cast("int").alias("rating"),
+                         F.expr("try_cast(get(_p, 2) as int)").alias("rating"),
                          F.timestamp_seconds(ints[3]).alias("rated_at")))
 
 

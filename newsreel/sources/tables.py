@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from newsreel.schemas import TABLES
 from newsreel.session import ship_package
+from newsreel.sources.sinks import hadoop_fs
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -25,6 +26,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
+def read_table_or_empty(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A table that a job creates on its first run: empty as long as it's missing."""
+    fs, path = hadoop_fs(spark, table_path(tables_dir, name))
+    return read_table(spark, tables_dir, name) if fs.exists(path) else spark.createDataFrame([], TABLES[name])
+
+
 class Tables:
     """Lazy accessor: ``Tables(spark, dir).ratings`` scans ratings.parquet."""
 
