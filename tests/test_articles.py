@@ -86,10 +86,10 @@ def test_score_store_versions_are_repeatable(spark, scratch):
     root = f"{scratch}/store"
     seed = spark.createDataFrame([("a", 0.1)], SENTIMENT_SCORES)
     batch = spark.createDataFrame([("b", 0.5)], SENTIMENT_SCORES)
-    first = sorted(articles.upsert_store(spark, root, batch, seed=seed).collect())
-    again = sorted(articles.upsert_store(spark, root, batch, seed=seed).collect())
+    first = sorted(articles.upsert_store(spark, root, batch, before=seed).collect())
+    again = sorted(articles.upsert_store(spark, root, batch, before=seed).collect())
     empty = spark.createDataFrame([], SENTIMENT_SCORES)
-    unchanged = sorted(articles.upsert_store(spark, root, empty, seed=seed).collect())
+    unchanged = sorted(articles.upsert_store(spark, root, empty, before=seed).collect())
     assert first == again == unchanged == sorted([("a", 0.1), ("b", 0.5)])
 
 
