@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsreel.llm import bpe, decontamination, quality, simhash, substrings
-from newsreel.llm.corpus import read_corpus, stored
+from newsreel.llm.corpus import prepare, read_corpus, stored
 from newsreel.llm.queries import tokenizer_file
-from newsreel.session import ship_package
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -23,7 +22,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    ship_package(spark)
+    prepare(spark)
     return simhash.keep_one(docs, words=3, distance=2)
 
 
@@ -32,7 +31,7 @@ def without_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
     A document that consists of such passages stays, with an empty text.
     """
-    ship_package(spark)
+    prepare(spark)
     cut = substrings.remove_repeats(docs)
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
@@ -44,7 +43,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def encoded(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """(doc_id, token_ids, text): BPE ids of each document, and the text they decode to."""
-    ship_package(spark)
+    prepare(spark)
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
     found = bpe.decode_documents(bpe.encode_documents(docs, ranks), ranks)
     return found.select("doc_id", "token_ids", F.col("decoded").cast("string").alias("text"))

@@ -22,7 +22,7 @@ from newsreel.llm.corpus import text_slices
 from newsreel.llm.pretokens import split_pieces
 
 #: Distinct pieces that a worker remembers; beyond it the cache starts anew.
-CACHED_PIECES = 400_000
+CACHED_PIECES = 250_000
 LONG_PIECE = 200
 NEVER = 1 << 60
 

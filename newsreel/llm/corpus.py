@@ -18,9 +18,19 @@ SLICE_BYTES = 4 << 20
 GROUP_BYTES = 24 << 20
 
 
-def read_corpus(spark: SparkSession, tables_dir: str, name: str = "documents") -> DataFrame:
-    """One Parquet table of ``tables_dir``; the Python workers get the package."""
+#: Rows per Arrow batch: documents are long, and a batch is held in memory twice.
+BATCH_ROWS = 1000
+
+
+def prepare(spark: SparkSession) -> None:
+    """Send the package to the Python workers, and texts in batches of a few MB."""
     ship_package(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+
+
+def read_corpus(spark: SparkSession, tables_dir: str, name: str = "documents") -> DataFrame:
+    """One Parquet table of ``tables_dir``."""
+    prepare(spark)
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 

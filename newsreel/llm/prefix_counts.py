@@ -24,8 +24,8 @@ from newsreel.llm.corpus import text_slices
 from newsreel.llm.pretokens import split_pieces
 
 #: Distinct pieces whose count a worker remembers.
-CACHED_PIECES = 600_000
-CACHED_PAIRS = 600_000
+CACHED_PIECES = 400_000
+CACHED_PAIRS = 300_000
 
 
 def byte_letters() -> dict[str, int]:

@@ -33,7 +33,7 @@ BLOCK_CELLS = 1 << 20
 #: keeps the broadcast bits at 64 MB.  A fuller sketch lets more windows pass to
 #: the exact grouping; it never loses one.
 LEAST_CELLS, MOST_CELLS = BLOCK_CELLS, 1 << 28
-CACHED_WORDS = 400_000
+CACHED_WORDS = 250_000
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
 

@@ -30,7 +30,7 @@ from newsreel.llm.corpus import group_count, text_slices, texts_of
 from newsreel.llm.key_index import KeyIndex
 
 #: Distinct words whose ids a worker remembers.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 250_000
 
 
 class WordEncoder:
