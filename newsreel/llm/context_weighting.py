@@ -164,8 +164,9 @@ def train(grams: DataFrame) -> ByteModel:
     below = None  # log probability of the data under the contexts of one more byte
     for depth in range(DEPTH, -1, -1):
         contexts, counts = levels[depth]
-        whole = np.empty((len(contexts), 255))
-        stop[depth] = np.ones((len(contexts), 255), np.float32)
+        if depth:
+            above = levels[depth - 1][0]
+            short, whole = in_order(contexts, above, depth)[0], np.zeros((len(above), 255))
         left = counts
         if depth < DEPTH:
             deeper = levels[depth + 1]
@@ -173,6 +174,7 @@ def train(grams: DataFrame) -> ByteModel:
             left = counts.copy()
             np.subtract.at(left, at, deeper[1])
             rest[depth] = left
+            stop[depth] = np.empty((len(contexts), 255), np.float32)
         for a in range(0, len(contexts), 4096):
             own = kt_log(*decisions(counts[a:a + 4096]))
             if depth < DEPTH:
@@ -180,11 +182,10 @@ def train(grams: DataFrame) -> ByteModel:
                 both = np.logaddexp(HALF + own, HALF + split)
                 stop[depth][a:a + 4096] = np.exp(HALF + own - both)
                 own = both
-            whole[a:a + 4096] = own
+            if depth:
+                np.add.at(whole, short[a:a + 4096], own)
         if depth:
-            above = levels[depth - 1][0]
-            below = np.zeros((len(above), 255))
-            np.add.at(below, in_order(contexts, above, depth)[0], whole)
+            below = whole
 
     def ones(counts: np.ndarray) -> np.ndarray:
         zero, one = decisions(counts)
@@ -205,14 +206,17 @@ def train(grams: DataFrame) -> ByteModel:
         contexts, counts = levels[depth]
         first[depth] = total
         at = in_order(contexts, levels[depth - 1][0], depth)[0] if depth else np.zeros(len(contexts), int)
-        deeper_mixed, deeper_share = np.empty((len(contexts), 255), np.float32), np.empty((len(contexts), 255), np.float32)
+        if depth < DEPTH:
+            deeper_mixed, deeper_share = (np.empty((len(contexts), 255), np.float32) for _ in range(2))
         for a in range(0, len(contexts), 4096):
             own = slice(a, a + 4096)
-            part = mixed[at[own]] + share[at[own]] * stop[depth][own] * ones(counts[own])
-            left = share[at[own]] * (1 - stop[depth][own])
-            tables.append(probabilities(part + left * ones(rest[depth][own]) if depth < DEPTH else part))
+            ends = stop[depth][own] if depth < DEPTH else 1  # the longest contexts have none below
+            part = mixed[at[own]] + share[at[own]] * ends * ones(counts[own])
             if depth < DEPTH:
+                left = share[at[own]] * (1 - ends)
                 deeper_mixed[own], deeper_share[own] = part, left
+                part = part + left * ones(rest[depth][own])
+            tables.append(probabilities(part))
         mixed, share = deeper_mixed, deeper_share
         total += len(contexts)
     return index_contexts(levels, first, np.concatenate(tables), symbols)
