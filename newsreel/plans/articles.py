@@ -22,7 +22,7 @@ from newsreel.operators.minhash import near_duplicates
 from newsreel.operators.relational import ordered_rank, pick_by, rank_by_ranges
 from newsreel.schemas import SENTIMENT_SCORES
 from newsreel.session import input_tag, job_path, run_tag, ship_package
-from newsreel.sources.sinks import materialize, version_path, write_version
+from newsreel.sources.sinks import materialize, read_latest, version_path, write_version
 from newsreel.sources.tables import Tables, read_table_or_empty
 
 LINKS_PER_SEARCH = 5
@@ -137,8 +137,12 @@ def upsert(store: DataFrame, batch: DataFrame, key: str = "title") -> DataFrame:
 
 
 def upsert_store(spark: SparkSession, root: str, batch: DataFrame, before: DataFrame) -> DataFrame:
-    """Upsert ``batch`` into the store as it is ``before`` the run, commit the
-    result as a new version at ``root`` and return it."""
+    """Upsert ``batch`` into the store, commit the result as a new version at
+    ``root`` and return it.  The store holds the rows of ``before`` and, over
+    them, what earlier runs committed."""
+    latest = read_latest(spark, root, SENTIMENT_SCORES)
+    if latest is not None:
+        before = upsert(before, latest)
     v = write_version(upsert(before, batch), root)
     return spark.read.schema(SENTIMENT_SCORES).parquet(version_path(root, v))
 
