@@ -12,7 +12,11 @@ pages are needed; the rest is Spark expressions and aggregates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable, Iterator, Sequence
+
+import ahocorasick
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsreel.functions.html import article_parts_udf, result_links_udf, source_of_url
@@ -62,14 +66,18 @@ def with_article_text(pages: DataFrame, source_col: str = "source") -> DataFrame
                  .drop("_a"))
 
 
-def latest_fetches(article_pages: DataFrame) -> DataFrame:
-    """Per url: the latest fetch (fetched_at, then page_id) and n_fetches."""
-    latest = F.max_by(F.struct("page_id", "fetched_at", "http_status", "html"),
-                      F.struct("fetched_at", "page_id"))
+FETCH_COLUMNS = ("page_id", "fetched_at", "http_status")
+
+
+def latest_fetches(article_pages: DataFrame, columns: Sequence[str] = (*FETCH_COLUMNS, "html")
+                   ) -> DataFrame:
+    """Per url: ``columns`` of the latest fetch (fetched_at, then page_id) and
+    n_fetches.  Only these columns are read, so leave ``html`` out where the
+    page itself isn't needed."""
+    latest = F.max_by(F.struct(*columns), F.struct("fetched_at", "page_id"))
     return (article_pages.groupBy("url")
                          .agg(latest.alias("_l"), F.count(F.lit(1)).alias("n_fetches"))
-                         .select("url", "_l.page_id", "_l.fetched_at", "_l.http_status",
-                                 "_l.html", "n_fetches"))
+                         .select("url", *[f"_l.{c}" for c in columns], "n_fetches"))
 
 
 def stored_articles(article_pages: DataFrame) -> DataFrame:
@@ -181,6 +189,62 @@ def score_upsert_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return upsert_changes(read_table_or_empty(spark, tables_dir, "sentiment_scores"), batch)
 
 
+def daily_runs(collected: DataFrame) -> DataFrame:
+    """What one scoring run per UTC day of searches writes, oldest day first:
+    (run_date, title, score, change).
+
+    ``change`` is 'inserted' on the first day that has the title, 'updated' on
+    later ones.  All days are scored together; the runs differ by a grouping key.
+    """
+    titled = (collected.where(F.col("title").isNotNull())
+                       .withColumn("run_date", F.to_date("search_fetched_at")))
+    last = pick_by(["run_date", "title"], F.struct("search_fetched_at", "page_id", "link_rank"),
+                   ["content"], titled)
+    first_day = F.min("run_date").over(Window.partitionBy("title"))
+    return last.select("run_date", "title", hash_score(F.col("content")).alias("score"),
+                       F.when(F.col("run_date") == first_day, "inserted").otherwise("updated")
+                        .alias("change"))
+
+
+def backfill_article_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the score store of a fresh install from all stored searches, and
+    return what the run of each day wrote.
+
+    The store is a table of its own, committed as a new version with one row per
+    title; stored scores of other jobs aren't read, so a repeat gives the same.
+    """
+    t = Tables(spark, tables_dir)
+    runs = materialize(daily_runs(collect(t.search_pages, t.article_pages)),
+                       f"{work_folder(spark, tables_dir)}/daily_runs")
+    store = pick_by(["title"], F.col("run_date"), ["score"], runs)
+    write_version(store, job_path(spark, "stores", input_tag(tables_dir), "backfilled_scores"))
+    return runs
+
+
+def monthly_sentiment(search_pages: DataFrame, article_pages: DataFrame, scores: DataFrame) -> DataFrame:
+    """Mean stored score per company and UTC month of the article's latest fetch.
+
+    An article (source and url) counts once for every company whose search found
+    it, whatever the case and outer white space of the name.
+    """
+    edge = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
+    found = (collect(search_pages, article_pages).where(F.col("title").isNotNull())
+             .select(F.lower(F.regexp_replace("ticker", edge, "")).alias("company"),
+                     "source", "article_url", "title").distinct())
+    months = latest_fetches(article_pages, FETCH_COLUMNS).select(
+        F.col("url").alias("article_url"), F.trunc("fetched_at", "month").alias("month"))
+    return (found.join(months, "article_url").join(scores.select("title", "score"), "title", "left")
+                 .groupBy("company", "month")
+                 .agg(F.count(F.lit(1)).alias("n_articles"), F.count("score").alias("n_scored"),
+                      F.avg("score").alias("mean_score")))
+
+
+def company_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return monthly_sentiment(t.search_pages, t.article_pages,
+                             read_table_or_empty(spark, tables_dir, "sentiment_scores"))
+
+
 def score_every_article(article_pages: DataFrame) -> DataFrame:
     """Every stored article (latest fetch, status 200, a headline) scored."""
     arts = stored_articles(article_pages).where(F.col("title").isNotNull())
@@ -213,7 +277,7 @@ def strip_page_markup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_article_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    latest = latest_fetches(Tables(spark, tables_dir).article_pages)
+    latest = latest_fetches(Tables(spark, tables_dir).article_pages, FETCH_COLUMNS)
     return latest.select("url", "page_id", "fetched_at", "http_status", "n_fetches")
 
 
@@ -296,25 +360,56 @@ def clean_terms(search_terms: DataFrame) -> DataFrame:
                         .where(F.col("term").isNotNull() & (F.col("term") != "")))
 
 
-# Above this many terms the term list is not broadcast; Spark then plans a
-# partitioned nested-loop join instead.
-MAX_BROADCAST_TERMS = 100_000
+# Distinct terms in one matcher, which every task holds; a longer list takes
+# more passes over the texts.
+TERMS_PER_PASS = 50_000
+
+
+def contained_terms(needles: Sequence[str]):
+    """A function for ``mapInArrow`` that finds all ``needles`` in each text
+    (column ``hay``) in one scan, and gives a row for each one found."""
+
+    def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matcher = ahocorasick.Automaton()
+        for needle in needles:
+            matcher.add_word(needle, needle)
+        matcher.make_automaton()
+        for batch in batches:
+            rows, found = [], []
+            for i, text in enumerate(batch.column("hay")):
+                own = {needle for _, needle in matcher.iter(text.as_py() or "")}
+                rows.extend([i] * len(own))
+                found.extend(own)
+            kept = batch.drop_columns(["hay"]).take(pa.array(rows, pa.int64()))
+            yield kept.append_column("needle", pa.array(found, pa.string()))
+
+    return find
 
 
 def search_matches(search_terms: DataFrame, articles: DataFrame) -> DataFrame:
     """(term_pos, ticker, url, page_id, fetched_at) for every article whose
     lower-cased text contains the lower-cased term.
 
-    Containment is a theta join.  The term list is a query parameter, small
-    by nature; it is broadcast only after its size has been checked.
+    Each text is scanned once for up to ``TERMS_PER_PASS`` terms together, so
+    no article is paired with terms that it doesn't contain.  A longer term
+    list takes more passes; pass a written table as ``articles``.
     """
+    ship_package(articles.sparkSession)
     terms = clean_terms(search_terms).select("term_pos", "ticker",
                                              F.lower(F.col("term")).alias("needle"))
-    if terms.limit(MAX_BROADCAST_TERMS + 1).count() <= MAX_BROADCAST_TERMS:
-        terms = F.broadcast(terms)
+    distinct = terms.select("needle").distinct()
+    passes = max(1, -(-distinct.count() // TERMS_PER_PASS))
     texts = articles.select("url", "page_id", "fetched_at", F.lower(F.col("content")).alias("hay"))
-    return (texts.join(terms, F.col("hay").contains(F.col("needle")))
-                 .select("term_pos", "ticker", "url", "page_id", "fetched_at"))
+    found = None
+    for part in range(passes):
+        own = distinct.where(F.pmod(F.xxhash64("needle"), F.lit(passes)) == part).collect()
+        if own:
+            hits = texts.mapInArrow(contained_terms([r.needle for r in own]),
+                                    "url string, page_id bigint, fetched_at timestamp, needle string")
+            found = hits if found is None else found.unionByName(hits)
+    if found is None:
+        found = texts.withColumnRenamed("hay", "needle").where(F.lit(False))
+    return found.join(terms, "needle").select("term_pos", "ticker", "url", "page_id", "fetched_at")
 
 
 def rank_matches(matches: DataFrame) -> DataFrame:
@@ -329,28 +424,39 @@ def rank_matches(matches: DataFrame) -> DataFrame:
                          "url", "page_id")
 
 
+def article_texts(article_pages: DataFrame, work: str) -> DataFrame:
+    """Extracted text of the stored articles, written under ``work`` so that each
+    page is parsed once, however often the text is read."""
+    texts = stored_articles(article_pages).select("url", "page_id", "fetched_at", "content")
+    return materialize(texts, f"{work}/article_texts")
+
+
 def search(search_terms: DataFrame, article_pages: DataFrame, work: str) -> DataFrame:
     """Matches of every term, written under ``work`` once, then ranked."""
-    matches = search_matches(search_terms, stored_articles(article_pages))
+    matches = search_matches(search_terms, article_texts(article_pages, work))
     return rank_matches(materialize(matches, f"{work}/search_matches"))
 
 
+def work_folder(spark: SparkSession, tables_dir: str) -> str:
+    return job_path(spark, "tables", input_tag(tables_dir), run_tag())
+
+
 def search_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return search(t.search_terms, t.article_pages,
-                  job_path(spark, "tables", input_tag(tables_dir), run_tag()))
+    return search(t.search_terms, t.article_pages, work_folder(spark, tables_dir))
 
 
-def mentions_per_day(search_terms: DataFrame, article_pages: DataFrame) -> DataFrame:
+def mentions_per_day(search_terms: DataFrame, texts: DataFrame) -> DataFrame:
     """Matching articles per term and UTC day of their fetch."""
-    matches = search_matches(search_terms, stored_articles(article_pages))
-    return (matches.groupBy("term_pos", "ticker", F.to_date("fetched_at").alias("day"))
-                   .agg(F.count_distinct("url").alias("n_articles")))
+    return (search_matches(search_terms, texts)
+            .groupBy("term_pos", "ticker", F.to_date("fetched_at").alias("day"))
+            .agg(F.count_distinct("url").alias("n_articles")))
 
 
 def daily_ticker_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return mentions_per_day(t.search_terms, t.article_pages)
+    texts = article_texts(t.article_pages, work_folder(spark, tables_dir))
+    return mentions_per_day(t.search_terms, texts)
 
 
 # ---------------------------------------------------------------- labels
@@ -384,13 +490,12 @@ def conflicting_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 NEAR_DUPLICATE_THRESHOLD = 0.8
 
 
-def near_copies(article_pages: DataFrame, threshold: float = NEAR_DUPLICATE_THRESHOLD
-                ) -> DataFrame:
-    """Pairs of stored articles (latest fetch, status 200) whose bodies'
-    5-word shingle sets have Jaccard similarity >= threshold."""
-    arts = stored_articles(article_pages).select("url", "content")
-    return near_duplicates(arts, "url", "content", threshold)
+def near_copies(texts: DataFrame, threshold: float = NEAR_DUPLICATE_THRESHOLD) -> DataFrame:
+    """Pairs of articles (url, content) whose bodies' 5-word shingle sets have
+    Jaccard similarity >= threshold.  Reads ``texts`` several times."""
+    return near_duplicates(texts.select("url", "content"), "url", "content", threshold)
 
 
 def near_duplicate_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return near_copies(Tables(spark, tables_dir).article_pages)
+    pages = Tables(spark, tables_dir).article_pages
+    return near_copies(article_texts(pages, work_folder(spark, tables_dir)))
