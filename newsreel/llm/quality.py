@@ -20,7 +20,7 @@ from newsreel.llm.corpus import stored
 #: Rows that costs and rejections are estimated on.
 SAMPLE_ROWS = 4000
 WHITE = " \t\n\x0b\x0c\r"
-SYMBOLS = "#*$%&|<>"
+SYMBOLS = "#*$%&|<>"  # as in a character class
 ABUSE = ("asshole", "bastard", "bitch", "clown", "cretin", "disgusting", "dumb", "fool", "idiot", "imbecile",
          "jerk", "loser", "moron", "pathetic", "pig", "scum", "shit", "stupid", "trash", "worthless")
 
@@ -33,16 +33,16 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def words_of(text: Column) -> Column:
-    return F.filter(F.split(F.coalesce(text, F.lit("")), "[ \\x09-\\x0D]+"), lambda w: w != "")
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), "[ \\x09-\\x0D]+"), "")
 
 
 def count_of(text: Column, characters: str) -> Column:
-    text = F.coalesce(text, F.lit(""))
-    return (F.length(text) - F.length(F.translate(text, characters, ""))).cast("long")
+    """How many of the characters, given as the inside of a character class."""
+    return F.length(F.regexp_replace(F.coalesce(text, F.lit("")), f"[^{characters}]+", "")).cast("long")
 
 
 def word_chars(text: Column) -> Column:
-    return F.length(F.translate(F.coalesce(text, F.lit("")), WHITE, "")).cast("long")
+    return F.length(F.regexp_replace(F.coalesce(text, F.lit("")), "[ \\x09-\\x0D]+", "")).cast("long")
 
 
 def duplicate_lines(text: Column) -> Column:
@@ -51,14 +51,27 @@ def duplicate_lines(text: Column) -> Column:
     return let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long")
 
 
+def bits_of(hashes: Column, shift: int) -> Column:
+    """A mask with the bit of each hash set; ``shift`` picks which six bits of it name the bit."""
+    return F.aggregate(hashes, F.lit(0).cast("long"), lambda mask, h: mask.bitwiseOR(
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(h, shift).bitwiseAND(F.lit(63)).cast("int"))))
+
+
+def in_mask(mask: Column, h: Column, shift: int) -> Column:
+    return F.getbit(mask, F.shiftright(h, shift).bitwiseAND(F.lit(63)).cast("int")) == 1
+
+
 def repeated_words(words: Column) -> Column:
     """Words in windows of three words that occur twice or more in the text.
 
-    Sorting brings equal windows together.  Texts with none are done then; in
-    others the places of repeated windows tell how many words they cover.
+    Sorting the hashes of the windows brings equal ones together.  Texts with none
+    are done then; in others two bit masks leave out most windows that occur once,
+    and the places of repeated ones tell how many words they cover.
     """
-    def covered(hashes: Column) -> Column:
-        placed = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("at"))))
+    def covered(hashes: Column, masks: Column) -> Column:
+        placed = F.transform(hashes, lambda h, i: F.when(
+            in_mask(masks["low"], h, 0) & in_mask(masks["high"], h, 6), F.struct(h.alias("h"), i.alias("at"))))
+        placed = F.sort_array(F.filter(placed, lambda x: x.isNotNull()))
         repeated = let(placed, lambda p: F.filter(p, lambda x, i: F.coalesce(
             (x["h"] == F.get(p, i - 1)["h"]), F.lit(False)) | F.coalesce(x["h"] == F.get(p, i + 1)["h"], F.lit(False))))
         return let(F.sort_array(F.transform(repeated, lambda x: x["at"])), lambda at: F.aggregate(
@@ -66,10 +79,12 @@ def repeated_words(words: Column) -> Column:
             F.lit(0), lambda total, n: total + n))
 
     def count(w: Column) -> Column:
-        hashes = F.transform(F.sequence(F.lit(0), F.size(w) - 3),
-                             lambda i: F.xxhash64(F.get(w, i), F.get(w, i + 1), F.get(w, i + 2)))
-        return F.when(F.size(w) < 3, 0).otherwise(let(hashes, lambda h: F.when(
-            F.size(F.array_distinct(h)) == F.size(h), 0).otherwise(covered(h))))
+        hashes = F.slice(F.transform(w, lambda x, i: F.xxhash64(x, F.get(w, i + 1), F.get(w, i + 2))), F.lit(1), F.size(w) - 2)
+        return F.when(F.size(w) < 3, 0).otherwise(let(hashes, lambda h: let(
+            let(F.sort_array(h), lambda s: F.filter(s, lambda x, i: x == F.get(s, i + 1))),
+            lambda twice: F.when(F.size(twice) == 0, 0).otherwise(let(
+                F.struct(bits_of(twice, 0).alias("low"), bits_of(twice, 6).alias("high")),
+                lambda masks: covered(h, masks))))))
 
     return let(words, count).cast("long")
 
@@ -93,7 +108,7 @@ def shouting(text: Column) -> Column:
 
 
 def mostly_capitals(text: Column) -> Column:
-    return count_of(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ") * 2 > word_chars(text)
+    return count_of(text, "A-Z") * 2 > word_chars(text)
 
 
 def repeated_lines(text: Column) -> Column:
