@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from newsreel.llm.corpus import stored
 
-#: Rows that costs and rejections are estimated on.
+#: About how many rows costs and rejections are estimated on.
 SAMPLE_ROWS = 4000
+SAMPLE_PARTS = 8
 WHITE = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"  # as in a character class
 ABUSE = ("asshole", "bastard", "bitch", "clown", "cretin", "disgusting", "dumb", "fool", "idiot", "imbecile",
@@ -130,8 +131,12 @@ CONTENT_RULES: dict[str, Rule] = {
 
 def order_rules(docs: DataFrame, rules: Mapping[str, Rule], text_col: str = "text",
                 sample_rows: int = SAMPLE_ROWS) -> list[str]:
-    """The rule names, most rejections per second first."""
-    sample = stored(docs.select(F.col(text_col).alias("text")).limit(sample_rows), "rule-sample")
+    """The rule names, most rejections per second first.
+
+    The sample is drawn from all partitions; only its rows are shuffled.
+    """
+    share = min(1.0, sample_rows / max(1, docs.count()))
+    sample = stored(docs.select(F.col(text_col).alias("text")).sample(share, seed=1).repartition(SAMPLE_PARTS), "rule-sample")
 
     def timed(rejects: Column) -> tuple[float, int]:
         began = time.perf_counter()
