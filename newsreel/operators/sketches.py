@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from newsreel.session import ship_package
+from newsreel.session import job_path, run_tag, ship_package
+from newsreel.sources.sinks import materialize
 
 
 def approx_distinct_per_key(df: DataFrame, key: str, value: str,
@@ -73,11 +74,13 @@ def heavy_hitters(df: DataFrame, key: str, k: int = 2000,
 
     With k counters the estimate e of a key with true count f satisfies
     f - N/(k+1) <= e <= f.  The defaults (error at most 0.05% of N, report
-    at 0.75%) report every key above 1% and none below 0.5%.
+    at 0.75%) report every key above 1% and none below 0.5%.  The tasks'
+    counters are written before they are merged, so ``df`` is read once.
     """
     ship_package(df.sparkSession)
     parts = df.select(F.col(key).cast("long").alias(key)).mapInPandas(
         _summaries(key, k), SUMMARY_SCHEMA)
+    parts = materialize(parts, job_path(df.sparkSession, "tables", run_tag(), "heavy_hitter_counters"))
     merged = parts.groupBy("key", "is_total").agg(F.sum("c").alias("c"))
     counters = merged.where(~F.col("is_total"))
     n_rows = merged.where(F.col("is_total")).select(F.sum("c")).scalar()

@@ -42,6 +42,19 @@ def test_heavy_hitters_bounds(spark):
     assert all(abs(got[k] - exact[k]) <= 0.001 * total for k in got)
 
 
+def test_heavy_hitters_read_their_input_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(1000).selectExpr("id % 3 AS item_id").mapInArrow(count, "item_id bigint")
+    assert len(sketches.heavy_items(rows).collect()) == 3
+    assert seen.value == 1000
+
+
 def test_heavy_hitters_prune_keeps_error_bound(spark):
     from newsreel.operators.sketches import heavy_hitters
     # Made-up stream: one key holds a third of the rows, the rest is spread
