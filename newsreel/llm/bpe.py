@@ -82,18 +82,27 @@ class Vocabulary:
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
         self.single = np.array([self.ranks[bytes([i])] for i in range(256)], np.int32)
-        pairs = sorted((self.ranks[t[:i]] * self.none + self.ranks[t[i:]], r)
-                       for t, r in self.ranks.items() for i in range(1, len(t))
-                       if t[:i] in self.ranks and t[i:] in self.ranks)
-        self.pairs = np.array([k for k, _ in pairs] + [NEVER])
-        self.joined = np.array([r for _, r in pairs] + [self.none], np.int32)
         self.pieces: dict[str, bytes] = {}
 
+    @functools.cached_property
+    def joins(self) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of tokens in order, and the token each makes; workers that decode need none."""
+        keys, made = [NEVER], [self.none]
+        for token, rank in self.ranks.items():
+            for i in range(1, len(token)):
+                left, right = self.ranks.get(token[:i]), self.ranks.get(token[i:])
+                if left is not None and right is not None:
+                    keys.append(left * self.none + right)
+                    made.append(rank)
+        order = np.argsort(keys)
+        return np.array(keys)[order], np.array(made, np.int32)[order]
+
     def join(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The token that each two tokens make, or ``none``."""
+        pairs, made = self.joins
         keys = left.astype(np.int64) * self.none + right
-        at = np.searchsorted(self.pairs, keys)
-        return np.where((self.pairs[at] == keys) & (right < self.none), self.joined[at], self.none)
+        at = np.searchsorted(pairs, keys)
+        return np.where((pairs[at] == keys) & (right < self.none), made[at], self.none)
 
     def merge_all(self, pieces: list[bytes]) -> Iterator[tuple[int, bytes]]:
         """(position, ids) of each piece: all pieces take their next merge at once."""
