@@ -7,8 +7,8 @@ item-to-item similarity.
 
 Pairs are never emitted as rows.  Columns are hashed into ``n_blocks``
 blocks and numbered within each block; rows are hashed into ``n_chunks``
-chunks.  Every cell is sent to the ``n_blocks`` block pairs that involve its
-block, and each (chunk, block pair) group accumulates its rows' products
+chunks.  Every cell is sent to the pairs of its block with the blocks that its
+row has cells in, and each (chunk, block pair) group accumulates its rows' products
 into one array per block pair with numpy, emitting only the non-zero
 entries.  Partial sums are then added per column pair.  So:
 
@@ -16,7 +16,8 @@ entries.  Partial sums are then added per column pair.  So:
   a column with very many cells (a hot item) across chunks;
 * every group holds about ``GROUP_CELLS`` cells and one block-pair array,
   and products are expanded in bounded batches;
-* the shuffle carries cells times ``n_blocks`` plus pre-summed partials.
+* the shuffle carries each cell at most once per block that its row occupies,
+  plus pre-summed partials.
 """
 
 from __future__ import annotations
