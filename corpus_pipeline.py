@@ -17,7 +17,8 @@ from newsreel.llm.queries import tokenizer_file
 
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that no quality rule rejects."""
-    return quality.keep_good(docs)
+    rules = quality.content_rules(docs, read_corpus(spark, tables_dir, "labels"))
+    return quality.keep_good(docs, rules=quality.BASE_RULES | rules)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -5,12 +5,15 @@ timed on a small sample, where its share of rejections is counted too, and the
 rules are then evaluated in the order of rejections per second.  The order
 changes the work only, never the verdict.  Everything is built-in column
 functions; no text leaves the JVM.
+
+Insults differ by language, so to a short English list come the words that are typical
+of texts labelled toxic, in whatever language there are labels for.
 """
 
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +23,10 @@ from newsreel.llm.corpus import stored
 #: About how many rows costs and rejections are estimated on.
 SAMPLE_ROWS = 4000
 SAMPLE_PARTS = 8
+#: About how many labelled texts typical words are learned from: toxic ones, and others.
+LABELLED = {1: 2000, 0: 4000}
+#: A typical word is in three toxic texts or more, and in so many times the share of them than of others.
+TYPICAL = 30
 WHITE = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"  # as in a character class
 ABUSE = ("asshole", "bastard", "bitch", "clown", "cretin", "disgusting", "dumb", "fool", "idiot", "imbecile",
@@ -117,16 +124,44 @@ def repeated_lines(text: Column) -> Column:
     return duplicate_lines(text) * 10 > 3 * (count_of(text, "\n") + 1)
 
 
-def abusive(text: Column) -> Column:
+def letter_words(text: Column) -> Column:
+    """Lower-case runs of letters, in any script; there may be empty ones at the ends."""
+    return F.split(F.lower(F.coalesce(text, F.lit(""))), "[^\\p{L}\\p{M}]+")
+
+
+def toxic_words(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> list[str]:
+    """Words typical of the texts that ``labels`` (id, toxic 0 or 1) calls toxic.
+
+    Learned from a sample of the labelled texts, chosen by a hash of their ids.  A text
+    labelled both ways counts as both.
+    """
+    there = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
+    drawn = F.lit(False)
+    for toxic, most in LABELLED.items():
+        share = min(1.0, most / max(1, there.get(toxic, 0)))
+        drawn |= (F.col("toxic") == toxic) & (F.pmod(F.xxhash64(id_col), F.lit(1 << 20)) < int(share * (1 << 20)))
+    found = docs.select(id_col, F.col(text_col).alias("text")).join(F.broadcast(labels.where(drawn).select(id_col, "toxic")), id_col)
+    found = stored(found.select("toxic", F.array_distinct(letter_words(F.col("text"))).alias("words")), "labelled-words")
+    n_toxic, n_other = found.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
+    words = found.select("toxic", F.explode("words").alias("word")).where("word != ''").groupBy("word").agg(
+        F.count_if(F.col("toxic") == 1).alias("bad"), F.count_if(F.col("toxic") == 0).alias("other"))
+    typical = (F.col("bad") + 0.5) * (n_other + 1) >= TYPICAL * (F.col("other") + 0.5) * (n_toxic + 1)
+    return sorted(r["word"] for r in words.where((F.col("bad") >= 3) & typical).select("word").collect())
+
+
+def abusive(insults: Collection[str]) -> Rule:
     """Two insults or more, and over one in 200 words."""
-    found = F.regexp_count(F.coalesce(text, F.lit("")), F.lit(rf"(?i)\b({'|'.join(ABUSE)})\b"))
-    return (found >= 2) & (found * 1200 > word_chars(text))
+    def rule(text: Column) -> Column:
+        return let(letter_words(text), lambda w: let(
+            F.size(F.filter(w, lambda x: x.isin(*insults))), lambda n: (n >= 2) & (n * 200 > F.size(w))))
+
+    return rule
 
 
 BASE_RULES: dict[str, Rule] = {"too_short": too_short, "mostly_repeated": mostly_repeated}
 CONTENT_RULES: dict[str, Rule] = {
     "many_symbols": many_symbols, "shouting": shouting, "mostly_capitals": mostly_capitals,
-    "repeated_lines": repeated_lines, "abusive": abusive}
+    "repeated_lines": repeated_lines, "abusive": abusive(ABUSE)}
 
 
 def order_rules(docs: DataFrame, rules: Mapping[str, Rule], text_col: str = "text",
@@ -160,6 +195,11 @@ def passes(text: Column, rules: Mapping[str, Rule], order: list[str]) -> Column:
     return verdict.otherwise(F.lit(True))
 
 
+def content_rules(docs: DataFrame, labels: DataFrame) -> dict[str, Rule]:
+    """The rules on content, with more insults learned from ``labels`` of some of the documents."""
+    return CONTENT_RULES | {"abusive": abusive({*ABUSE, *toxic_words(docs, labels)})}
+
+
 def keep_good(docs: DataFrame, text_col: str = "text", rules: Mapping[str, Rule] | None = None) -> DataFrame:
     """The rows of ``docs`` that all rules let pass, with all their columns.
 
@@ -169,9 +209,10 @@ def keep_good(docs: DataFrame, text_col: str = "text", rules: Mapping[str, Rule]
     return docs.where(passes(F.col(text_col), rules, order_rules(docs, rules, text_col)))
 
 
-def quality_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def quality_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                   rules: Mapping[str, Rule] = CONTENT_RULES) -> DataFrame:
     """Counts and verdict for every row: id, n_words, word_chars, n_symbols,
-    n_dup_lines, n_repeat_words, base_failed and kept."""
+    n_dup_lines, n_repeat_words, base_failed and kept (by the base rules and ``rules``)."""
     text = F.col("text")
     counted = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), words_of(F.col(text_col)).alias("words"))
     counted = counted.select(
@@ -179,7 +220,7 @@ def quality_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         count_of(text, SYMBOLS).alias("n_symbols"), duplicate_lines(text).alias("n_dup_lines"),
         repeated_words(F.col("words")).alias("n_repeat_words"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    order = order_rules(docs, CONTENT_RULES, text_col)
+    order = order_rules(docs, rules, text_col)
     return (counted.withColumn("base_failed", failed)
-            .withColumn("kept", F.when(F.col("base_failed"), False).otherwise(passes(text, CONTENT_RULES, order)))
+            .withColumn("kept", F.when(F.col("base_failed"), False).otherwise(passes(text, rules, order)))
             .drop("text").withColumnRenamed("id", id_col))

@@ -63,7 +63,8 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality counts of each document and whether the rules keep it."""
-    return quality.quality_report(read_corpus(spark, tables_dir))
+    docs = read_corpus(spark, tables_dir)
+    return quality.quality_report(docs, rules=quality.content_rules(docs, read_corpus(spark, tables_dir, "labels")))
 
 
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -150,6 +150,25 @@ def test_quality_rules_reject_junk_in_any_order(spark):
         assert [r.doc_id for r in table.where(quality.passes(F.col("text"), rules, order)).collect()] == [0]
 
 
+def test_words_of_labelled_texts_reject_toxic_ones_in_any_language(spark):
+    draw = random.Random(3)
+    # Made-up words for the test: each language has its own, and its own insults.
+    common = {k: [k + "".join(draw.choices("aeioußñ", k=4)) for _ in range(200)] for k in ("gr", "fl", "ч")}
+    insults = {k: [f"{k}ux{c}" for c in "abcd"] for k in common}
+    rows = []
+    for i in range(600):
+        k, toxic = ("gr", "fl", "ч")[i % 3], int(i % 5 == 0)
+        words = draw.choices(common[k], k=80) + toxic * draw.choices(insults[k], k=4)
+        draw.shuffle(words)
+        rows.append((i, " ".join(words).capitalize() + ".", toxic))
+    table = spark.createDataFrame(rows, "doc_id int, text string, toxic int")
+    rules = quality.content_rules(table, table.where("doc_id < 300").select("doc_id", "toxic"))
+    held_out = table.where("doc_id >= 300")
+    kept = {r.doc_id for r in quality.keep_good(held_out, rules=quality.BASE_RULES | rules).collect()}
+    assert kept == {i for i, _, toxic in rows if i >= 300 and not toxic}
+    assert quality.toxic_words(table, table.where("false").select("doc_id", "toxic")) == []
+
+
 def test_contamination(spark, docs, no_docs, monkeypatch):
     monkeypatch.setattr(decontamination, "BROADCAST_WORDS", 60)  # several portions
     word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
