@@ -27,7 +27,6 @@ from newsreel.llm.corpus import GROUP_BYTES, group_of, stored, text_slices, text
 
 DEPTH = 4
 MOST_CONTEXTS = 100_000
-MOST_PAIRS = 4000
 #: Marks the end of a text; also stands before its first byte as context.
 END = b"\0"
 HALF = np.log(0.5)
@@ -88,17 +87,26 @@ def byte_log10(ones: np.ndarray) -> np.ndarray:
 class ByteModel:
     """log10 probabilities of the next byte for each context in the tree."""
 
-    pair_ids: np.ndarray  # of two bytes, 0 for pairs that no context in the tree has
-    rows: np.ndarray  # the context of two pairs
+    longer: list[tuple[np.ndarray, int]]  # contexts of four and of three bytes, in order, and the row of the first
+    rows: np.ndarray  # for any two bytes, that of the longest context of two, one or no bytes
     table: np.ndarray  # context and symbol
     symbols: np.ndarray  # of bytes; those never seen share the last one
 
     def score(self, data: bytes) -> np.ndarray:
         """log10 probability of each byte of ``data``, a text's start mark aside."""
         raw = np.frombuffer(END * DEPTH + data, np.uint8)
-        pairs = self.pair_ids[raw[:-1].astype(np.uint16) << 8 | raw[1:]]
         n = len(raw) - DEPTH
-        rows = self.rows[pairs[:n], pairs[2:n + 2]]
+        before = np.zeros(n, np.uint32)
+        for i in range(DEPTH):
+            before = before << np.uint32(8) | raw[i:n + i]
+        rows, left = self.rows[before & np.uint32(0xFFFF)], slice(None)
+        for (contexts, first), mask in zip(self.longer, (0xFFFFFFFF, 0xFFFFFF)):
+            wanted = before[left] & np.uint32(mask)
+            at = np.minimum(np.searchsorted(contexts, wanted), len(contexts) - 1)
+            found = contexts[at] == wanted
+            left = np.arange(n)[left]
+            rows[left[found]] = first + at[found]
+            left = left[~found]
         return self.table[rows, self.symbols[raw[DEPTH:]]]
 
 
@@ -150,7 +158,7 @@ def train(grams: DataFrame) -> ByteModel:
     """Weigh the tree from its leaves up, then mix from its root down."""
     levels = tree_counts(grams)
     if not len(levels[0][0]):  # nothing to learn from: all bytes are equally likely
-        return ByteModel(np.zeros(1 << 16, np.uint16), np.zeros((1, 1), np.int32),
+        return ByteModel([(np.zeros(1, np.uint32), 0)], np.zeros(1 << 16, np.int32),
                          np.full((1, 257), -8 * np.log10(2), np.float32), np.arange(256, dtype=np.int16))
     for depth in range(DEPTH, 0, -1):  # a context needs those above it
         contexts, counts = levels[depth]
@@ -223,26 +231,15 @@ def train(grams: DataFrame) -> ByteModel:
 
 
 def index_contexts(levels: list, first: list[int], table: np.ndarray, symbols: np.ndarray) -> ByteModel:
-    """Find the longest context in the tree through two pairs of bytes."""
-    near, n = levels[2][0], levels[2][1].sum(axis=1)
-    near = near[np.argsort(-n, kind="stable")[:MOST_PAIRS]]
-    ids = np.zeros(1 << 16, np.uint16)
-    ids[near] = np.arange(1, len(near) + 1)
-    pair = np.append(0, near)  # 0: a pair that isn't listed; its last byte isn't known either
-    rows = np.zeros((len(pair), len(pair)), np.int32)
-    rows[:, 1:] = first[2] + np.searchsorted(levels[2][0], near)
-    third = levels[3][0]
-    by_byte = np.full((256, len(pair)), -1, np.int32)
-    by_byte[third >> 16, ids[third & 0xFFFF]] = first[3] + np.arange(len(third))
-    by_byte[:, 0] = -1
-    longer = by_byte[pair & 255]
-    longer[0] = -1
-    rows = np.where(longer >= 0, longer, rows)
-    fourth = levels[4][0]
-    far, close = ids[fourth >> 16], ids[fourth & 0xFFFF]
-    listed = (far > 0) & (close > 0)
-    rows[far[listed], close[listed]] = (first[4] + np.arange(len(fourth)))[listed]
-    return ByteModel(ids, rows, table, symbols)
+    """Give every pair of bytes the row of the longest context that it ends in."""
+    rows = np.zeros(1 << 16, np.int32)
+    for depth in (1, 2):
+        contexts = levels[depth][0]
+        own = np.full(1 << 8 * depth, -1, np.int32)
+        own[contexts] = first[depth] + np.arange(len(contexts))
+        own = np.tile(own, (1 << 16) // len(own))
+        rows = np.where(own >= 0, own, rows)
+    return ByteModel([(levels[d][0].astype(np.uint32), first[d]) for d in (4, 3)], rows, table, symbols)
 
 
 def word_hash(words: Iterable[bytes]) -> np.ndarray:

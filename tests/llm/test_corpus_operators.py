@@ -294,6 +294,16 @@ def test_language_model_is_a_distribution_and_predicts_held_out_text(spark):
     assert bits < 1.1  # two draws of 2.3 bits for about six bytes, and what is left to learn
 
 
+def test_language_model_uses_the_longest_context_it_knows(spark):
+    # Invented text: 4,096 characters of three bytes that start alike, so over 4,200 pairs of bytes occur.
+    letters = [chr(0x4000 + i) for i in range(4096)] * 2
+    random.Random(2).shuffle(letters)
+    text = "".join(letters)
+    model = context_weighting.train(context_weighting.gram_counts(spark.createDataFrame([(text,)], "text string"), "text", F.lit(True)))
+    starts = model.score(text.encode())[3::3]
+    assert starts.min() > -0.2  # the same byte follows every character but the last
+
+
 def test_fixity_audit(spark):
     pages = spark.createDataFrame([(i, f"http://example.com/{i}", "x" * (i % 50) * 40) for i in range(3000)] + [(None, None, None)] * 2,
                                   "page_id bigint, url string, html string")
