@@ -27,7 +27,6 @@ SAMPLE_PARTS = 8
 LABELLED = {1: 2000, 0: 4000}
 #: A typical word is in three toxic texts or more, and in so many times the share of them than of others.
 TYPICAL = 30
-WHITE = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"  # as in a character class
 ABUSE = ("asshole", "bastard", "bitch", "clown", "cretin", "disgusting", "dumb", "fool", "idiot", "imbecile",
          "jerk", "loser", "moron", "pathetic", "pig", "scum", "shit", "stupid", "trash", "worthless")
@@ -53,10 +52,14 @@ def word_chars(text: Column) -> Column:
     return F.length(F.regexp_replace(F.coalesce(text, F.lit("")), "[ \\x09-\\x0D]+", "")).cast("long")
 
 
+def lines_of(text: Column) -> Column:
+    """The lines with a word."""
+    return F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda x: x.rlike("[^ \\x09-\\x0D]"))
+
+
 def duplicate_lines(text: Column) -> Column:
     """Lines with a word that are equal to an earlier line."""
-    lines = F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda x: F.translate(x, WHITE, "") != "")
-    return let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long")
+    return let(lines_of(text), lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long")
 
 
 def bits_of(hashes: Column, shift: int) -> Column:
@@ -120,8 +123,11 @@ def mostly_capitals(text: Column) -> Column:
 
 
 def repeated_lines(text: Column) -> Column:
-    """Over 30 % of the lines are copies of earlier ones."""
-    return duplicate_lines(text) * 10 > 3 * (count_of(text, "\n") + 1)
+    """Over 30 % of the text is in lines that are copies of earlier ones."""
+    def length(lines: Column) -> Column:
+        return F.length(F.array_join(lines, ""))
+
+    return let(lines_of(text), lambda x: length(F.array_distinct(x)) * 10 < 7 * length(x))
 
 
 def letter_words(text: Column) -> Column:

@@ -150,6 +150,13 @@ def test_quality_rules_reject_junk_in_any_order(spark):
         assert [r.doc_id for r in table.where(quality.passes(F.col("text"), rules, order)).collect()] == [0]
 
 
+def test_a_short_repeated_line_rejects_no_text(spark):
+    body = [" ".join(f"{k}word{i} of" for i in range(60)) for k in "ab"]
+    texts = ["\n".join(["A short line.", body[0], "A short line."]), "\n".join([body[0], body[1], body[0]]), "\n \n \n" + body[0]]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    assert [r[0] for r in table.select(quality.repeated_lines(F.col("text"))).collect()] == [False, True, False]
+
+
 def test_words_of_labelled_texts_reject_toxic_ones_in_any_language(spark):
     draw = random.Random(3)
     # Made-up words for the test: each language has its own, and its own insults.
