@@ -5,15 +5,16 @@ A byte is eight binary decisions.  For each decision and each context (the last
 context-tree weighting mixes the estimates of all depths: a context's weight is
 how well it alone codes the training data, against the contexts below it.
 
-The counts are exact sums over the training texts.  The contexts seen most get a
-place in the tree, at most ``MOST_CONTEXTS`` per depth; the others count together
-as one more branch of the context above them.  So the tree has a bounded size
-that can be broadcast, and no byte goes uncounted.
+The counts are exact sums over the training texts, and every context has its place in
+the tree.  Contexts that end in the same two bytes are weighed in one task; only the
+levels above, of one byte and none, are weighed on the driver.  What comes out is a table
+with the log probability of each byte after each context that some text has, from
+which a group of documents gets its own part by a join.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,7 +27,8 @@ from pyspark.sql import functions as F
 from newsreel.llm.corpus import GROUP_BYTES, group_of, stored, text_slices, texts_of
 
 DEPTH = 4
-MOST_CONTEXTS = 100_000
+#: About how many grams (four bytes and the next) are weighed together.
+PART_GRAMS = 250_000
 #: Marks the end of a text; also stands before its first byte as context.
 END = b"\0"
 HALF = np.log(0.5)
@@ -60,186 +62,107 @@ def kt_log(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return out
 
 
-def decisions(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Counts of 0 and 1 at the 255 binary decisions, from those of 256 bytes.
+def gram_codes(texts: list[bytes]) -> np.ndarray:
+    """Each byte of the texts with the ``DEPTH`` bytes before it, as one number."""
+    data = np.frombuffer(b"".join(END * DEPTH + t for t in texts), np.uint8)
+    codes = np.zeros(max(0, len(data) - DEPTH), np.int64)
+    for i in range(DEPTH + 1):
+        codes = codes << 8 | data[i:len(codes) + i]
+    marks = np.cumsum([len(t) + DEPTH for t in texts[:-1]], dtype=np.int64)[:, None] - DEPTH + np.arange(DEPTH)
+    own = np.ones(len(codes), bool)
+    own[marks.ravel()] = False  # the start marks of the next text
+    return codes[own]
 
-    Decision 2^k - 1 + p is that of bit k after the bits p.
+
+def nodes_of(grams: np.ndarray, bit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The decision on this bit of each gram's last byte, with its context, and what it is."""
+    byte = grams & 255
+    return grams >> 8 << 8 | 1 << bit | byte >> (8 - bit), byte >> (7 - bit) & 1
+
+
+@dataclass
+class Level:
+    """Decisions seen after contexts of one length, in order."""
+
+    nodes: np.ndarray
+    zeros: np.ndarray
+    ones: np.ndarray
+    log: np.ndarray  # of the probability of what was seen, under this context and those below
+    stop: np.ndarray | float = 1.0  # the weight of this context alone
+
+    def above(self, depth: int) -> Level:
+        """The level of contexts of ``depth`` bytes, one less than here."""
+        nodes, at = np.unique(self.nodes & ((1 << 8 * (depth + 1)) - 1), return_inverse=True)
+        zeros, ones, below = (np.bincount(at, x, len(nodes)) for x in (self.zeros, self.ones, self.log))
+        own = HALF + kt_log(zeros, ones)
+        log = np.logaddexp(own, HALF + below)
+        return Level(nodes, zeros, ones, log, np.exp(own - log))
+
+    def find(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the decisions are, and whether they're there."""
+        if not len(self.nodes):
+            return np.zeros(len(nodes), int), np.zeros(len(nodes), bool)
+        at = np.minimum(np.searchsorted(self.nodes, nodes), len(self.nodes) - 1)
+        return at, self.nodes[at] == nodes
+
+
+def lower_levels(grams: np.ndarray, n: np.ndarray) -> list[Level]:
+    """The levels of two, three and four bytes."""
+    seen = n > 0
+    nodes, bits = (np.concatenate(x) for x in zip(*(nodes_of(grams[seen], bit) for bit in range(8))))
+    nodes, at = np.unique(nodes, return_inverse=True)
+    times = np.tile(n[seen], 8)
+    zeros, ones = (np.bincount(at, times * (bits == bit), len(nodes)) for bit in (0, 1))
+    fourth = Level(nodes, zeros, ones, kt_log(zeros, ones))
+    third = fourth.above(3)
+    return [third.above(2), third, fourth]
+
+
+def log10_of(grams: np.ndarray, levels: list[Level]) -> np.ndarray:
+    """log10 probability of each gram's last byte after the others.
+
+    A decision never seen after a context is left to the longest one after which it was.
     """
-    levels, totals = [], counts
-    while totals.shape[1] > 1:
-        pairs = totals.reshape(len(totals), -1, 2)
-        levels.append(pairs)
-        totals = pairs.sum(axis=2)
-    both = np.concatenate(levels[::-1], axis=1)
-    return both[:, :, 0], both[:, :, 1]
-
-
-def byte_log10(ones: np.ndarray) -> np.ndarray:
-    """log10 probability of each byte from those of a 1 at each decision."""
-    out = np.zeros((len(ones), 1))
+    total = np.zeros(len(grams))
     for bit in range(8):
-        p = ones[:, (1 << bit) - 1:(2 << bit) - 1]
-        out = (out[:, :, None] + np.log10(np.stack([1 - p, p], axis=2))).reshape(len(ones), -1)
-    return out.astype(np.float32)
+        nodes, bits = nodes_of(grams, bit)
+        mixed, share, one = np.zeros(len(grams)), np.ones(len(grams)), np.full(len(grams), 0.5)
+        for depth, level in enumerate(levels):
+            at, there = level.find(nodes & ((1 << 8 * (depth + 1)) - 1))
+            at = at[there]
+            own = (level.ones[at] + 0.5) / (level.zeros[at] + level.ones[at] + 1)
+            stop = level.stop[at] if depth < DEPTH else 1.0
+            one[there] = mixed[there] + share[there] * own
+            mixed[there] += share[there] * stop * own
+            share[there] *= 1 - stop
+        one = np.clip(one, 1e-6, 1 - 1e-6)
+        total += np.log10(np.where(bits == 1, one, 1 - one))
+    return total
+
+
+def gram_scores(grams: DataFrame) -> DataFrame:
+    """(gram, score): log10 probability of the last byte of each gram after the others.
+
+    ``grams`` has (gram, n) with n the times seen in training, 0 for those only to be scored.
+    """
+    parts = max(1, -(-grams.count() // PART_GRAMS))
+    pair = F.shiftright("gram", 8).bitwiseAND(F.lit(0xFFFF))
+    dealt = grams.select(F.pmod(F.xxhash64(pair), F.lit(parts)).cast("int").alias("part"), "gram", "n")
 
+    def weigh(table: pa.Table) -> pa.Table:
+        level = lower_levels(table.column("gram").to_numpy(), table.column("n").to_numpy())[0]
+        return pa.table({"node": level.nodes & 0xFFFF, "zeros": level.zeros, "ones": level.ones, "log": level.log})
 
-@dataclass
-class ByteModel:
-    """log10 probabilities of the next byte for each context in the tree."""
-
-    longer: list[tuple[np.ndarray, int]]  # contexts of four and of three bytes, in order, and the row of the first
-    rows: np.ndarray  # for any two bytes, that of the longest context of two, one or no bytes
-    table: np.ndarray  # context and symbol
-    symbols: np.ndarray  # of bytes; those never seen share the last one
-
-    def score(self, data: bytes) -> np.ndarray:
-        """log10 probability of each byte of ``data``, a text's start mark aside."""
-        raw = np.frombuffer(END * DEPTH + data, np.uint8)
-        n = len(raw) - DEPTH
-        before = np.zeros(n, np.uint32)
-        for i in range(DEPTH):
-            before = before << np.uint32(8) | raw[i:n + i]
-        rows, left = self.rows[before & np.uint32(0xFFFF)], slice(None)
-        for (contexts, first), mask in zip(self.longer, (0xFFFFFFFF, 0xFFFFFF)):
-            wanted = before[left] & np.uint32(mask)
-            at = np.minimum(np.searchsorted(contexts, wanted), len(contexts) - 1)
-            found = contexts[at] == wanted
-            left = np.arange(n)[left]
-            rows[left[found]] = first + at[found]
-            left = left[~found]
-        return self.table[rows, self.symbols[raw[DEPTH:]]]
-
-
-def gram_counts(docs: DataFrame, text_col: str, trains: Column) -> DataFrame:
-    """(gram, n): how often each byte follows each ``DEPTH`` bytes in training texts."""
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams, n = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        for part in text_slices(batches):
-            data = np.frombuffer(b"".join(END * DEPTH + normalized(t)[0] for t in texts_of(part)), np.uint8)
-            codes = np.zeros(len(data) - DEPTH, np.uint64)
-            for i in range(DEPTH + 1):
-                codes = codes << np.uint64(8) | data[i:len(data) - DEPTH + i]
-            # Codes that end in a start mark belong to no text, but the end mark itself does.
-            codes = codes[(codes & np.uint64(0xFFFF)) != 0]
-            own, m = np.unique(codes, return_counts=True)
-            grams, at = np.unique(np.concatenate([grams, own]), return_inverse=True)
-            n = np.bincount(at, np.concatenate([n, m]), len(grams)).astype(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(n)], ["gram", "n"])
-
-    rows = docs.where(trains).select(F.col(text_col).alias("text"))
-    return stored(rows.mapInArrow(count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n")), "grams")
-
-
-def tree_counts(grams: DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each depth, the contexts in the tree and the counts of bytes after them."""
-    out = []
-    for depth in range(DEPTH + 1):
-        own = grams.groupBy(F.col("gram").bitwiseAND(F.lit((1 << 8 * (depth + 1)) - 1)).alias("gram")).agg(F.sum("n").alias("n"))
-        own = own.select(F.shiftright("gram", 8).alias("context"), F.col("gram").bitwiseAND(F.lit(255)).alias("byte"), "n")
-        top = own.groupBy("context").agg(F.sum("n").alias("total")).orderBy(F.desc("total"), "context").limit(MOST_CONTEXTS)
-        found = own.join(top.select("context"), "context").toArrow()
-        context, byte, n = (found.column(c).to_numpy() for c in ("context", "byte", "n"))
-        contexts, at = np.unique(context, return_inverse=True)
-        counts = np.zeros((len(contexts), 256), np.float32 if depth == DEPTH else np.float64)
-        counts[at, byte] = n
-        out.append((contexts, counts))
-    return out
+    found = dealt.where("n > 0").groupBy("part").applyInArrow(weigh, "node bigint, zeros double, ones double, log double")
+    found = found.groupBy("node").agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "log"))).orderBy("node").toArrow()
+    first = Level(*(found.column(c).to_numpy() for c in ("node", "zeros", "ones", "log"))).above(1)
+    top = grams.sparkSession.sparkContext.broadcast([first.above(0), first])
 
+    def score(table: pa.Table) -> pa.Table:
+        own = table.column("gram").to_numpy()
+        return pa.table({"gram": own, "score": log10_of(own, top.value + lower_levels(own, table.column("n").to_numpy()))})
 
-def in_order(contexts: np.ndarray, above: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where the shorter context of each context is, and whether it's there."""
-    short = contexts & ((1 << 8 * (depth - 1)) - 1)
-    at = np.minimum(np.searchsorted(above, short), len(above) - 1)
-    return at, above[at] == short
-
-
-def train(grams: DataFrame) -> ByteModel:
-    """Weigh the tree from its leaves up, then mix from its root down."""
-    levels = tree_counts(grams)
-    if not len(levels[0][0]):  # nothing to learn from: all bytes are equally likely
-        return ByteModel([(np.zeros(1, np.uint32), 0)], np.zeros(1 << 16, np.int32),
-                         np.full((1, 257), -8 * np.log10(2), np.float32), np.arange(256, dtype=np.int16))
-    for depth in range(DEPTH, 0, -1):  # a context needs those above it
-        contexts, counts = levels[depth]
-        chain = np.ones(len(contexts), bool)
-        for up in range(depth, 0, -1):
-            chain &= in_order(contexts & ((1 << 8 * up) - 1), levels[up - 1][0], up)[1]
-        levels[depth] = contexts[chain], counts[chain]
-    seen = levels[0][1][0] > 0
-    rest: list[np.ndarray] = [None] * (DEPTH + 1)
-    stop: list[np.ndarray] = [None] * (DEPTH + 1)
-    below = None  # log probability of the data under the contexts of one more byte
-    for depth in range(DEPTH, -1, -1):
-        contexts, counts = levels[depth]
-        if depth:
-            above = levels[depth - 1][0]
-            short, whole = in_order(contexts, above, depth)[0], np.zeros((len(above), 255))
-        left = counts
-        if depth < DEPTH:
-            deeper = levels[depth + 1]
-            at = in_order(deeper[0], contexts, depth + 1)[0]
-            left = counts.copy()
-            np.subtract.at(left, at, deeper[1])
-            rest[depth] = left
-            stop[depth] = np.empty((len(contexts), 255), np.float32)
-        for a in range(0, len(contexts), 4096):
-            own = kt_log(*decisions(counts[a:a + 4096]))
-            if depth < DEPTH:
-                split = below[a:a + 4096] + kt_log(*decisions(left[a:a + 4096]))
-                both = np.logaddexp(HALF + own, HALF + split)
-                stop[depth][a:a + 4096] = np.exp(HALF + own - both)
-                own = both
-            if depth:
-                np.add.at(whole, short[a:a + 4096], own)
-        if depth:
-            below = whole
-
-    def ones(counts: np.ndarray) -> np.ndarray:
-        zero, one = decisions(counts)
-        return (one + 0.5) / (zero + one + 1)
-
-    symbols = np.where(seen, np.cumsum(seen) - 1, seen.sum()).astype(np.int16)
-    unseen = max(1, int((~seen).sum()))
-
-    def probabilities(mixed: np.ndarray) -> np.ndarray:
-        logs = byte_log10(np.clip(mixed, 1e-6, 1 - 1e-6))
-        last = np.log10(np.power(10.0, logs[:, ~seen]).sum(axis=1) / unseen + 1e-30) if (~seen).any() else np.full(len(logs), -9)
-        return np.column_stack([logs[:, seen], last]).astype(np.float32)
-
-    tables, first, total = [], [0] * (DEPTH + 1), 0
-    mixed = np.zeros((1, 255), np.float32)
-    share = np.ones((1, 255), np.float32)
-    for depth in range(DEPTH + 1):
-        contexts, counts = levels[depth]
-        first[depth] = total
-        at = in_order(contexts, levels[depth - 1][0], depth)[0] if depth else np.zeros(len(contexts), int)
-        if depth < DEPTH:
-            deeper_mixed, deeper_share = (np.empty((len(contexts), 255), np.float32) for _ in range(2))
-        for a in range(0, len(contexts), 4096):
-            own = slice(a, a + 4096)
-            ends = stop[depth][own] if depth < DEPTH else 1  # the longest contexts have none below
-            part = mixed[at[own]] + share[at[own]] * ends * ones(counts[own])
-            if depth < DEPTH:
-                left = share[at[own]] * (1 - ends)
-                deeper_mixed[own], deeper_share[own] = part, left
-                part = part + left * ones(rest[depth][own])
-            tables.append(probabilities(part))
-        mixed, share = deeper_mixed, deeper_share
-        total += len(contexts)
-    return index_contexts(levels, first, np.concatenate(tables), symbols)
-
-
-def index_contexts(levels: list, first: list[int], table: np.ndarray, symbols: np.ndarray) -> ByteModel:
-    """Give every pair of bytes the row of the longest context that it ends in."""
-    rows = np.zeros(1 << 16, np.int32)
-    for depth in (1, 2):
-        contexts = levels[depth][0]
-        own = np.full(1 << 8 * depth, -1, np.int32)
-        own[contexts] = first[depth] + np.arange(len(contexts))
-        own = np.tile(own, (1 << 16) // len(own))
-        rows = np.where(own >= 0, own, rows)
-    return ByteModel([(levels[d][0].astype(np.uint32), first[d]) for d in (4, 3)], rows, table, symbols)
+    return stored(dealt.groupBy("part").applyInArrow(score, "gram bigint, score double"), "gram-scores")
 
 
 def word_hash(words: Iterable[bytes]) -> np.ndarray:
@@ -254,8 +177,6 @@ def score_documents(docs: DataFrame, trains: Column, id_col: str = "doc_id", tex
     probability under smoothed counts of the training tokens, ``score`` that of the
     byte model for the words joined by spaces, with the end.  A null text has no word.
     """
-    spark = docs.sparkSession
-    model = spark.sparkContext.broadcast(train(gram_counts(docs, text_col, trains)))
     total = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     groups = max(1, -(-total // GROUP_BYTES))
     grouped = docs.select(group_of(id_col, text_col, groups).alias("grp"), F.col(id_col).alias("id"),
@@ -263,29 +184,48 @@ def score_documents(docs: DataFrame, trains: Column, id_col: str = "doc_id", tex
 
     def count(table: pa.Table) -> pa.Table:
         seen: dict[bytes, int] = {END: 0}
+        grams, n = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for part in text_slices(table.to_batches()):
+            by_use: tuple[list[bytes], list[bytes]] = [], []
             for text, trained in zip(texts_of(part), part.column("trains").to_pylist()):
-                for word in text.lower().split():
+                data, words = normalized(text)
+                by_use[trained].append(data)
+                for word in words:
                     seen[word] = seen.get(word, 0) + trained
                 seen[END] += trained
-        return pa.table({"word": word_hash(seen), "grp": np.full(len(seen), table.column("grp")[0].as_py(), np.int32),
-                         "n": np.fromiter(seen.values(), np.int64, len(seen))})
-
-    sent = grouped.groupBy("grp").applyInArrow(count, "word bigint, grp int, n bigint")
+            for trained, texts in enumerate(by_use):
+                own, m = np.unique(gram_codes(texts), return_counts=True)
+                grams, at = np.unique(np.concatenate([grams, own]), return_inverse=True)
+                n = np.bincount(at, np.concatenate([n, m * trained]), len(grams)).astype(np.int64)
+        return pa.table({"grp": np.full(len(seen) + len(grams), table.column("grp")[0].as_py(), np.int32),
+                         "is_gram": np.arange(len(seen) + len(grams)) >= len(seen),
+                         "key": np.concatenate([word_hash(seen), grams]),
+                         "n": np.concatenate([np.fromiter(seen.values(), np.int64, len(seen)), n])})
+
+    found = stored(grouped.groupBy("grp").applyInArrow(count, "grp int, is_gram boolean, key bigint, n bigint"), "group-counts")
+    sent = found.where("NOT is_gram").select("grp", F.col("key").alias("word"), "n")
+    grams = found.where("is_gram").select("grp", F.col("key").alias("gram"), "n")
+    scores = gram_scores(stored(grams.groupBy("gram").agg(F.sum("n").alias("n")), "grams"))
     same = Window.partitionBy("word")
     counts = stored(sent.select("word", "grp", F.sum("n").over(same).alias("n"),
                                 (F.min("grp").over(same) == F.col("grp")).alias("first")), "word-counts")
     n_all, distinct = counts.where("first AND n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
-        order = np.argsort(right.column("word").to_numpy())
-        words, known = right.column("word").to_numpy()[order], right.column("n").to_numpy()[order]
+        is_gram = pc.is_valid(right.column("score"))
+        grams = right.filter(is_gram).combine_chunks()
+        codes, gram_logs = grams.column("key").combine_chunks(), grams.column("score").to_numpy()
+        right = right.filter(pc.invert(is_gram))
+        order = np.argsort(right.column("key").to_numpy())
+        words, known = right.column("key").to_numpy()[order], right.column("n").to_numpy()[order]
         memory: dict[bytes, int] = {}
         out = {k: [] for k in ("n_tokens", "n_known", "base_score", "score")}
         logs = np.log10((known + 0.5) / (n_all + 0.5 * (distinct + 1)))
         for part in text_slices(left.to_batches()):
+            texts = []
             for text in texts_of(part):
                 data, own = normalized(text)
+                texts.append(data)
                 own.append(END)
                 new = list(set(own).difference(memory))
                 memory.update(zip(new, np.searchsorted(words, word_hash(new)).tolist()))
@@ -293,11 +233,14 @@ def score_documents(docs: DataFrame, trains: Column, id_col: str = "doc_id", tex
                 out["n_tokens"].append(len(own))
                 out["n_known"].append(int((known[at] > 0).sum()))
                 out["base_score"].append(float(logs[at].sum()))
-                out["score"].append(float(model.value.score(data).sum(dtype=np.float64)))
+            logs_of = gram_logs[pc.index_in(pa.array(gram_codes(texts)), codes).to_numpy()]
+            out["score"].extend(np.add.reduceat(logs_of, np.cumsum([0, *map(len, texts[:-1])])).tolist())
         return pa.table({"id": left.column("id"), "held_out": pc.invert(left.column("trains")), **out})
 
     kind = docs.schema[id_col].dataType.simpleString()
-    scored = grouped.groupBy("grp").cogroup(counts.select("grp", "word", "n").groupBy("grp")).applyInArrow(
+    known = counts.select("grp", F.col("word").alias("key"), "n", F.lit(None).cast("double").alias("score")).unionAll(
+        grams.join(scores, "gram").select("grp", "gram", F.lit(0).cast("long"), "score"))
+    scored = grouped.groupBy("grp").cogroup(known.groupBy("grp")).applyInArrow(
         score, f"id {kind}, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double")
     return scored.select(F.col("id").alias(id_col), "held_out", "n_tokens", "n_known",
                          F.lit(n_all).cast("long").alias("train_tokens"), "base_score", "score")

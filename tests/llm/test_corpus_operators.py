@@ -287,17 +287,24 @@ def test_language_model(spark, docs, no_docs):
     assert context_weighting.score_documents(no_docs, trains).count() == 0
 
 
+def byte_logs(spark, texts: list[str], asked: np.ndarray) -> dict[int, float]:
+    """log10 probability of the grams asked for, learned from the texts."""
+    seen = Counter(context_weighting.gram_codes([context_weighting.normalized(t.encode())[0] for t in texts]).tolist())
+    grams = spark.createDataFrame([(g, seen[g]) for g in {*seen, *asked.tolist()}], "gram bigint, n bigint")
+    return {r.gram: r.score for r in context_weighting.gram_scores(grams).collect()}
+
+
 def test_language_model_is_a_distribution_and_predicts_held_out_text(spark):
     draw = random.Random(5)
     syllables = ["ban", "tor", "mi", "sel", "ku"]
     text = lambda: " ".join("".join(draw.choices(syllables, k=2)) for _ in range(80))  # invented
     some = spark.createDataFrame([(i, text()) for i in range(40)], "doc_id int, text string")
-    model = context_weighting.train(context_weighting.gram_counts(some, "text", F.lit(True)))
-    unseen = 256 - (model.table.shape[1] - 1)
-    mass = (10.0 ** model.table[:, :-1]).sum(axis=1) + unseen * 10.0 ** model.table[:, -1]
-    assert np.allclose(mass, 1, atol=1e-3)
     new = text()
-    bits = -model.score(context_weighting.normalized(new.encode())[0]).sum() / np.log10(2) / len(new)
+    asked = context_weighting.gram_codes([context_weighting.normalized(new.encode())[0], b"never seen"])
+    logs = byte_logs(spark, [r.text for r in some.collect()], (asked[:, None] >> 8 << 8 | np.arange(256)).ravel())
+    mass = (10.0 ** np.array([logs[g] for g in (asked[:, None] >> 8 << 8 | np.arange(256)).ravel().tolist()])).reshape(-1, 256).sum(axis=1)
+    assert np.allclose(mass, 1, atol=1e-3)
+    bits = -sum(logs[g] for g in asked[:len(new) + 1].tolist()) / np.log10(2) / len(new)
     assert bits < 1.1  # two draws of 2.3 bits for about six bytes, and what is left to learn
 
 
@@ -306,9 +313,20 @@ def test_language_model_uses_the_longest_context_it_knows(spark):
     letters = [chr(0x4000 + i) for i in range(4096)] * 2
     random.Random(2).shuffle(letters)
     text = "".join(letters)
-    model = context_weighting.train(context_weighting.gram_counts(spark.createDataFrame([(text,)], "text string"), "text", F.lit(True)))
-    starts = model.score(text.encode())[3::3]
-    assert starts.min() > -0.2  # the same byte follows every character but the last
+    asked = context_weighting.gram_codes([text.encode()])[3::3]
+    logs = byte_logs(spark, [text], asked)
+    assert min(logs[g] for g in asked.tolist()) > -0.2  # the same byte follows every character but the last
+
+
+def test_language_model_keeps_every_context(spark, monkeypatch):
+    # Invented text: 120,000 contexts of four bytes, each followed by a byte that only all four tell.
+    monkeypatch.setattr(context_weighting, "PART_GRAMS", 20_000)
+    draw = np.random.default_rng(4)
+    contexts = np.unique(draw.integers(1 << 24, 1 << 32, 120_000))
+    grams = contexts << 8 | draw.integers(97, 123, len(contexts))
+    table = spark.createDataFrame([(g, 50) for g in grams.tolist()], "gram bigint, n bigint")
+    scores = [r.score for r in context_weighting.gram_scores(table).collect()]
+    assert len(scores) == len(grams) and min(scores) > -0.2
 
 
 def test_fixity_audit(spark):
