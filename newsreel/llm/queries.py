@@ -11,12 +11,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsreel.llm import bpe, context_weighting, decontamination, prefix_counts, quality, sharding, simhash, substrings, token_store
+from newsreel.llm import bpe, context_weighting, decontamination, prefix_counts, quality, sharding, simhash, substrings, token_store, url_filter
 from newsreel.llm.corpus import read_corpus, run_folder
 
 SHARDS = tuple(f"shard-{i:03d}" for i in range(256))
 CONTEXT_TOKENS = 1024
 END_ID = 2
+URL_RULES = (url_filter.Rule("net", "/", "block"), url_filter.Rule("example.net", "/en/", "allow"),
+             url_filter.Rule("example.com", "/de/", "block"), url_filter.Rule("org", "/fr/", "allow"))
 
 
 def tokenizer_file(name: str) -> str:
@@ -90,3 +92,13 @@ def score_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_corpus(spark, tables_dir)
     trains = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 != 1, F.lit(True))
     return context_weighting.score_documents(docs, trains)
+
+
+def judge_page_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which stored pages to keep, by their URLs alone.
+
+    The pages have no labels, so the trees learn from hosts with unwanted words.
+    """
+    pages = read_corpus(spark, tables_dir, "pages").select("page_id", "url")
+    model = url_filter.fit_urls(url_filter.labelled_by_words(pages))
+    return url_filter.judge_urls(pages, URL_RULES, model).select("page_id", "host", "path", "rule", "verdict")
