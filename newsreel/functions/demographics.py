@@ -38,8 +38,3 @@ def movie_genres(movies: DataFrame) -> DataFrame:
     """
     return (movies.select("item_id", F.explode(genre_list()).alias("genre")))
 
-
-def genre_names_df(spark) -> DataFrame:
-    """The 19 display names as a tiny DataFrame with their catalogue order."""
-    return spark.createDataFrame(
-        [(i, n) for i, (_, n) in enumerate(GENRES)], "genre_pos int, genre string")

@@ -13,7 +13,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from newsreel.session import job_path, run_tag
+from newsreel.sources.sinks import materialize
 
 
 def ordered_rank(df: DataFrame, partition: Sequence[str], order: Sequence[Column],
@@ -69,47 +71,34 @@ def replicate_rows(df: DataFrame, count_col: str, chunk: int = 100_000) -> DataF
                   .drop("_chunk", "_size", "_copy", count_col))
 
 
-def null_safe_join_cond(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    cond = None
-    for c in cols:
-        part = left[c].eqNullSafe(right[c])
-        cond = part if cond is None else cond & part
-    return cond
-
-
 def global_positions(df: DataFrame, order: Sequence[Column], name: str = "pos",
                      partition: Sequence[str] = ()) -> DataFrame:
     """Number rows 1, 2, ... in ``order`` (within each ``partition`` key)
     without moving all rows of a key to one task.
 
-    The rows are range-partitioned by the sort; the row count of every
-    (task partition, key) is taken and summed into offsets on the driver,
-    one small row per combination, and a row's position is its offset plus
-    its place within its task partition.  Meant for few keys (search terms,
-    or none); ``order`` must end with a unique key.
+    The rows are sorted into ranges and written once, each with its range and its
+    place there.  Spark draws the limits of the ranges from a sample, so a second
+    sort could cut them elsewhere; the written table can't change.  A row's
+    position is its place plus the rows of its key in earlier ranges, a running
+    total over one row per range and key.  Meant for few keys (search terms, or
+    none); ``order`` must end with a unique key.
     """
-    spark = df.sparkSession
     keys = list(partition)
-    tagged = (df.orderBy(*[F.col(k) for k in keys], *order)
-                .withColumn("_part", F.spark_partition_id())
-                .withColumn("_mono", F.monotonically_increasing_id()))
-    counts = (tagged.groupBy("_part", *keys)
-                    .agg(F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first"))
-                    .collect())
-    running: dict[tuple, int] = {}
-    offsets = []
-    for r in sorted(counts, key=lambda r: r["_part"]):
-        key = tuple(r[k] for k in keys)
-        offsets.append((r["_part"], *key, running.get(key, 0), r["_first"]))
-        running[key] = running.get(key, 0) + r["_n"]
-    key_fields = [tagged.schema[k] for k in keys]
-    schema = T.StructType([T.StructField("_part", T.IntegerType()), *key_fields,
-                           T.StructField("_offset", T.LongType()),
-                           T.StructField("_first", T.LongType())])
-    table = spark.createDataFrame(offsets, schema)
-    return (tagged.join(F.broadcast(table), ["_part", *keys])
-                  .withColumn(name, F.col("_offset") + F.col("_mono") - F.col("_first") + 1)
-                  .drop("_part", "_mono", "_offset", "_first"))
+    place = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)  # counts from 0 in each task
+    ranges = (df.orderBy(*[F.col(k) for k in keys], *order)
+                .withColumns({"_range": F.spark_partition_id(), "_place": place}))
+    written = materialize(ranges, job_path(df.sparkSession, "tables", f"positions-{run_tag()}"))
+    before = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (written.groupBy("_range", *keys)
+                      .agg(F.count(F.lit(1)).alias("_n"), F.min("_place").alias("_first"))
+                      .withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))))
+    same = F.lit(True)
+    left, right = written.alias("l"), F.broadcast(offsets).alias("r")
+    for column in ("_range", *keys):
+        same = same & F.col(f"l.{column}").eqNullSafe(F.col(f"r.{column}"))
+    return left.join(right, same).select(
+        *[F.col(f"l.{c}") for c in df.columns],
+        (F.col("r._before") + F.col("l._place") - F.col("r._first") + 1).alias(name))
 
 
 def rank_by_ranges(df: DataFrame, partition: Sequence[str], key: str, name: str = "rank",

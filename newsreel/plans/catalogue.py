@@ -73,72 +73,38 @@ def upsert_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(MOVIES).parquet(version_path(root, version))
 
 
-def catalogue_store(spark: SparkSession, root: str) -> DataFrame | None:
-    """The latest committed catalogue version under ``root``."""
-    return read_latest(spark, root, MOVIES)
-
-
 # ------------------------------------------------------------- archives
 
 def list_archive_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     return archive_members(Tables(spark, tables_dir).rating_archives)
 
 
-def archive_tables(archives: DataFrame) -> dict[str, DataFrame]:
-    """Parse the users, ratings and items members of every archive.
-
-    Returns lazily parsed ``users``, ``ratings`` and ``items`` DataFrames,
-    each keyed by ``archive_name`` (ids are local to their archive).
-    """
-    lines = expand_archives(archives, ["u.user", "u.data", "u.item"])
-    text = drop_trailing_cr(decode_latin1(F.col("line")))
-    base = lines.select("archive_name", "member", "line_no", member_base().alias("base"),
-                        text.alias("text"))
-    users = parse_user_lines(base.where(F.col("base") == "u.user")
-                                 .select("archive_name", "text"))
-    ratings = parse_rating_lines(base.where((F.col("base") == "u.data") & (F.col("text") != ""))
-                                     .select("archive_name", "member", "text"))
-    items = (parse_catalogue_lines(base.where(F.col("base") == "u.item")
-                                       .select("archive_name", "text"))
-             .where(F.col("status") == "ok")
-             .select("archive_name", *MOVIE_COLUMNS))
-    return {"users": users, "ratings": ratings, "items": items}
-
-
-def ingest_archives(archives: DataFrame, out_root: str) -> dict[str, str]:
-    """Write the per-archive users, ratings and items tables and the list
-    of unreadable archives under ``out_root``; returns their paths.
+def ingest_archives(archives: DataFrame, out_root: str) -> dict[str, DataFrame]:
+    """Write each archive's users, ratings and items, and the names of those that
+    can't be opened (``unreadable``), as tables under ``out_root``.
 
+    Users and items carry the ``member`` and ``line_no`` that they come from.
     The archives are unpacked once: their member lines are written as an
     intermediate table, which also cuts the lineage before parsing.
     """
-    spark = archives.sparkSession
-    lines_path = f"{out_root}/archive_lines"
-    (expand_archives(archives, ["u.user", "u.data", "u.item"])
-        .write.mode("overwrite").parquet(lines_path))
-    staged = spark.read.parquet(lines_path)
+    staged = materialize(expand_archives(archives, ["u.user", "u.data", "u.item"]), f"{out_root}/archive_lines")
     text = drop_trailing_cr(decode_latin1(F.col("line")))
-    base = staged.select("archive_name", "member", "line_no",
-                         member_base().alias("base"), text.alias("text"))
-    paths = {name: f"{out_root}/archive_{name}" for name in ("users", "ratings", "items")}
-    parse_user_lines(base.where(F.col("base") == "u.user").select("archive_name", "text")) \
-        .write.mode("overwrite").parquet(paths["users"])
-    parse_rating_lines(base.where((F.col("base") == "u.data") & (F.col("text") != ""))
-                           .select("archive_name", "member", "text")) \
-        .write.mode("overwrite").parquet(paths["ratings"])
-    (parse_catalogue_lines(base.where(F.col("base") == "u.item").select("archive_name", "text"))
-        .where(F.col("status") == "ok").select("archive_name", *MOVIE_COLUMNS)
-        .write.mode("overwrite").parquet(paths["items"]))
-    paths["unreadable"] = f"{out_root}/archive_unreadable"
-    (archive_members(archives).where(~F.col("readable")).select("archive_name")
-        .write.mode("overwrite").parquet(paths["unreadable"]))
-    return paths
+    lines = staged.select("archive_name", "member", "line_no", member_base().alias("base"), text.alias("text"))
+    of = lambda base: lines.where(F.col("base") == base).drop("base")
+    tables = {
+        "users": parse_user_lines(of("u.user")),
+        "ratings": parse_rating_lines(of("u.data").where(F.col("text") != "")),
+        "items": parse_catalogue_lines(of("u.item")).where(F.col("status") == "ok")
+                 .select("archive_name", "member", "line_no", *MOVIE_COLUMNS),
+        "unreadable": archive_members(archives).where(~F.col("readable")).select("archive_name"),
+    }
+    return {name: materialize(table, f"{out_root}/archive_{name}") for name, table in tables.items()}
 
 
 def ingest_rating_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = job_path(spark, "tables", input_tag(tables_dir), run_tag(), "archives")
-    paths = ingest_archives(Tables(spark, tables_dir).rating_archives, root)
-    return spark.read.parquet(paths["ratings"]).select(
+    tables = ingest_archives(Tables(spark, tables_dir).rating_archives, root)
+    return tables["ratings"].select(
         "archive_name", "member", "user_id", "item_id", "rating", "rated_at")
 
 
@@ -160,12 +126,10 @@ def top_rated_per_archive(ratings: DataFrame, items: DataFrame, k: int = TOP_N_M
 
 def archive_top_rated_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = job_path(spark, "tables", input_tag(tables_dir), run_tag(), "archives")
-    paths = ingest_archives(Tables(spark, tables_dir).rating_archives, root)
-    out = materialize(top_rated_per_archive(spark.read.parquet(paths["ratings"]), spark.read.parquet(paths["items"])),
-                      f"{root}/top_rated")
+    tables = ingest_archives(Tables(spark, tables_dir).rating_archives, root)
+    out = materialize(top_rated_per_archive(tables["ratings"], tables["items"]), f"{root}/top_rated")
     path = job_path(spark, "reports", input_tag(tables_dir), "archive_top_rated_movies")
     (out.write.mode("overwrite").partitionBy("archive_name")
         .option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False).csv(path))
     return out
-

@@ -60,16 +60,19 @@ def parse_catalogue_lines(lines: DataFrame, text_col: str = "text") -> DataFrame
 
 def parse_user_lines(lines: DataFrame, text_col: str = "text") -> DataFrame:
     """Pipe-separated id, age, gender, occupation, zip code (zip kept as
-    text).  Lines whose id is not an integer are dropped."""
+    text).  Lines whose id is not an integer are dropped, and so are those whose
+    age is neither empty nor an integer."""
     parts = F.split(F.col(text_col), r"\|", -1)
     return (lines.withColumn("_p", parts)
                  .select(*[c for c in lines.columns if c != text_col],
                          F.expr("try_cast(get(_p, 0) as bigint)").alias("user_id"),
                          F.expr("try_cast(get(_p, 1) as int)").alias("age"),
+                         F.expr("coalesce(get(_p, 1), '') = ''").alias("_empty"),
                          F.expr("nullif(get(_p, 2), '')").alias("gender"),
                          F.expr("nullif(get(_p, 3), '')").alias("occupation"),
                          F.expr("nullif(get(_p, 4), '')").alias("zip_code"))
-                 .where(F.col("user_id").isNotNull()))
+                 .where(F.col("user_id").isNotNull() & (F.col("age").isNotNull() | F.col("_empty")))
+                 .drop("_empty"))
 
 
 # Epoch seconds of the first and last second that a timestamp can show.

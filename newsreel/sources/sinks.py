@@ -32,16 +32,6 @@ def write_csv_report(df: DataFrame, path: str) -> str:
     return path
 
 
-def read_csv_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a report written by :func:`write_csv_report` with its schema."""
-    return (spark.read.schema(schema)
-            .option("header", True)
-            .option("escape", '"')
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .csv(path))
-
-
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return the table read back.
 

@@ -71,7 +71,7 @@ def make_archive(users, ratings, items, truncate=False) -> bytes:
     return data[: len(data) // 2] if truncate else data
 
 
-def test_archives_inventory_and_ratings(spark):
+def test_archives_inventory_and_ratings(spark, scratch):
     good = make_archive(["1|24|M|writer|01234"], ["1\t5\t3\t881250949", "1\t5\t3\t881250949",
                                                   "bad\tline"], [f"5|T\xeftle|d||u|{FLAGS}"])
     broken = make_archive(["2|30|F|artist|99999"], ["2\t6\t4\t881250949"], [], truncate=True)
@@ -82,7 +82,8 @@ def test_archives_inventory_and_ratings(spark):
     assert members[("b.zip", None)] == (None, False)
     assert members[("a.zip", "ml/")] == (0, True)
     assert members[("a.zip", "ml/u.data")][1]
-    parsed = catalogue.archive_tables(archives)
+    parsed = catalogue.ingest_archives(archives, scratch)
+    assert [tuple(r) for r in parsed["unreadable"].collect()] == [("b.zip",)]
     rows = parsed["ratings"].collect()
     assert len(rows) == 2 and all(r.archive_name == "a.zip" and r.rating == 3 for r in rows)
     assert str(rows[0].rated_at) == "1997-12-04 15:55:49"

@@ -91,6 +91,16 @@ def test_global_positions_are_dense_and_ordered(spark):
     assert [(h, k) for _, h, k in got] == want
 
 
+def test_each_of_three_million_rows_gets_its_own_position(spark):
+    from pyspark.sql import functions as F
+    from newsreel.operators.relational import global_positions
+    n = 3_000_000
+    df = spark.range(n).select(((F.col("id") * 7919) % n).alias("v"))
+    for _ in range(2):
+        found = global_positions(df, [F.col("v")])
+        assert found.select(F.count("*"), F.count_if(F.col("pos") == F.col("v") + 1)).first() == (n, n)
+
+
 def test_positions_within_keys(spark):
     from pyspark.sql import functions as F
     from newsreel.operators.relational import global_positions
