@@ -18,16 +18,18 @@ import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from newsreel.functions.html import article_parts_udf, result_links_udf, source_of_url
 from newsreel.functions.text import (WHITESPACE_CLASS, clean_text, collapse_whitespace,
                                      hash_score, normalise_label, word_count)
+from newsreel.functions.utc import utc_date, utc_month
 from newsreel.operators.minhash import near_duplicates
 from newsreel.operators.relational import ordered_rank, pick_by, rank_by_ranges
 from newsreel.schemas import SENTIMENT_SCORES
 from newsreel.session import input_tag, job_path, run_tag, ship_package
 from newsreel.sources.sinks import materialize, read_latest, version_path, write_version
-from newsreel.sources.tables import Tables, read_table_or_empty
+from newsreel.sources.tables import Tables, read_table_or_empty, table_version
 
 LINKS_PER_SEARCH = 5
 
@@ -144,34 +146,49 @@ def upsert(store: DataFrame, batch: DataFrame, key: str = "title") -> DataFrame:
     return kept.unionByName(batch.select(*store.columns))
 
 
-def upsert_store(spark: SparkSession, root: str, batch: DataFrame, before: DataFrame) -> DataFrame:
-    """Upsert ``batch`` into the store, commit the result as a new version at
-    ``root`` and return it.  The store holds the rows of ``before`` and, over
-    them, what earlier runs committed."""
-    latest = read_latest(spark, root, SENTIMENT_SCORES)
-    if latest is not None:
-        before = upsert(before, latest)
-    v = write_version(upsert(before, batch), root)
-    return spark.read.schema(SENTIMENT_SCORES).parquet(version_path(root, v))
+STORED_SCORES = T.StructType([*SENTIMENT_SCORES.fields, T.StructField("source_version", T.StringType())])
 
 
 def score_store_root(spark: SparkSession, tables_dir: str) -> str:
     return job_path(spark, "stores", input_tag(tables_dir), "sentiment_scores")
 
 
+def current_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The score store as earlier runs left it, or the table ``sentiment_scores``
+    that it starts from (empty while there is none).
+
+    Every stored row names the version of the table that its store grew from.  Once
+    the table is replaced, rows of the old one no longer count, and the store
+    starts from the new table.
+    """
+    table = read_table_or_empty(spark, tables_dir, "sentiment_scores")
+    stored = read_latest(spark, score_store_root(spark, tables_dir), STORED_SCORES)
+    if stored is None:
+        return table
+    stored = stored.where(F.col("source_version") == table_version(spark, tables_dir, "sentiment_scores"))
+    return table if stored.isEmpty() else stored.drop("source_version")
+
+
+def upsert_scores(spark: SparkSession, tables_dir: str, batch: DataFrame) -> DataFrame:
+    """Upsert ``batch`` into the score store, commit it as a new version and return it."""
+    version = table_version(spark, tables_dir, "sentiment_scores")
+    after = upsert(current_scores(spark, tables_dir), batch)
+    root = score_store_root(spark, tables_dir)
+    number = write_version(after.withColumn("source_version", F.lit(version)), root)
+    return spark.read.schema(STORED_SCORES).parquet(version_path(root, number)).drop("source_version")
+
+
 def article_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score the collected articles and upsert them into ``sentiment_scores``;
     a missing store is created."""
     t = Tables(spark, tables_dir)
     batch = score_batch(collect(t.search_pages, t.article_pages))
-    return upsert_store(spark, score_store_root(spark, tables_dir), batch,
-                        read_table_or_empty(spark, tables_dir, "sentiment_scores"))
+    return upsert_scores(spark, tables_dir, batch)
 
 
-def upsert_changes(before: DataFrame, batch: DataFrame) -> DataFrame:
-    """Per title in the store before or after: inserted, updated or kept,
-    with the old and new score."""
-    after = upsert(before, batch)
+def upsert_changes(before: DataFrame, batch: DataFrame, after: DataFrame) -> DataFrame:
+    """Per title in ``before`` or in ``after``, the store after ``batch``:
+    inserted, updated or kept, with the old and new score."""
     b = before.select("title", F.col("score").alias("old_score"), F.lit(True).alias("_before"))
     n = batch.select("title", F.lit(True).alias("_batch"))
     a = after.select("title", F.col("score").alias("new_score"))
@@ -184,9 +201,12 @@ def upsert_changes(before: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def score_upsert_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a run of ``article_scores`` makes of the table ``sentiment_scores``."""
     t = Tables(spark, tables_dir)
-    batch = score_batch(collect(t.search_pages, t.article_pages))
-    return upsert_changes(read_table_or_empty(spark, tables_dir, "sentiment_scores"), batch)
+    batch = materialize(score_batch(collect(t.search_pages, t.article_pages)),
+                        f"{work_folder(spark, tables_dir)}/scored")
+    return upsert_changes(read_table_or_empty(spark, tables_dir, "sentiment_scores"), batch,
+                          upsert(current_scores(spark, tables_dir), batch))
 
 
 def daily_runs(collected: DataFrame) -> DataFrame:
@@ -197,7 +217,7 @@ def daily_runs(collected: DataFrame) -> DataFrame:
     later ones.  All days are scored together; the runs differ by a grouping key.
     """
     titled = (collected.where(F.col("title").isNotNull())
-                       .withColumn("run_date", F.to_date("search_fetched_at")))
+                       .withColumn("run_date", utc_date(F.col("search_fetched_at"))))
     last = pick_by(["run_date", "title"], F.struct("search_fetched_at", "page_id", "link_rank"),
                    ["content"], titled)
     first_day = F.min("run_date").over(Window.partitionBy("title"))
@@ -232,7 +252,7 @@ def monthly_sentiment(search_pages: DataFrame, article_pages: DataFrame, scores:
              .select(F.lower(F.regexp_replace("ticker", edge, "")).alias("company"),
                      "source", "article_url", "title").distinct())
     months = latest_fetches(article_pages, FETCH_COLUMNS).select(
-        F.col("url").alias("article_url"), F.trunc("fetched_at", "month").alias("month"))
+        F.col("url").alias("article_url"), utc_month(F.col("fetched_at")).alias("month"))
     return (found.join(months, "article_url").join(scores.select("title", "score"), "title", "left")
                  .groupBy("company", "month")
                  .agg(F.count(F.lit(1)).alias("n_articles"), F.count("score").alias("n_scored"),
@@ -449,7 +469,7 @@ def search_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mentions_per_day(search_terms: DataFrame, texts: DataFrame) -> DataFrame:
     """Matching articles per term and UTC day of their fetch."""
     return (search_matches(search_terms, texts)
-            .groupBy("term_pos", "ticker", F.to_date("fetched_at").alias("day"))
+            .groupBy("term_pos", "ticker", utc_date(F.col("fetched_at")).alias("day"))
             .agg(F.count_distinct("url").alias("n_articles")))
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsreel.functions.demographics import age_group, age_labels, genre_list, movie_genres
+from newsreel.functions.utc import utc_date, utc_month, utc_year
 from newsreel.operators.relational import ordered_rank, top_k
 from newsreel.operators.similarity import (correlation_order, correlations_to_anchor,
                                            user_title_cells)
@@ -30,7 +31,7 @@ from newsreel.sources.tables import Tables
 MIN_RATERS = 35          # an item needs strictly more distinct raters than this
 TOP_N_MOVIES = 20
 TOP_N_SIMILAR = 10
-VALID_FROM = "1995-01-01 00:00:00"
+VALID_FROM = 788_918_400  # 1995-01-01 UTC, in seconds since 1970
 
 
 def valid_rating():
@@ -41,7 +42,7 @@ def valid_rating():
 def valid_timed_rating():
     """Valid value and a rating time on or after 1995-01-01 UTC."""
     return valid_rating() & F.col("rated_at").isNotNull() & \
-        (F.col("rated_at") >= F.to_timestamp(F.lit(VALID_FROM)))
+        (F.col("rated_at") >= F.timestamp_seconds(F.lit(VALID_FROM)))
 
 
 def publish(report: DataFrame, tables_dir: str, name: str) -> DataFrame:
@@ -243,7 +244,7 @@ def user_stats(ratings: DataFrame) -> DataFrame:
                         F.avg("rating").alias("mean_rating"),
                         F.min("rated_at").alias("first_rated_at"),
                         F.max("rated_at").alias("last_rated_at"),
-                        F.count_distinct(F.to_date("rated_at")).alias("active_days")))
+                        F.count_distinct(utc_date(F.col("rated_at"))).alias("active_days")))
 
 
 def user_activity_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -253,7 +254,7 @@ def user_activity_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monthly_volume(ratings: DataFrame) -> DataFrame:
     """Valid ratings per UTC calendar month of their rating time."""
     return (ratings.where(valid_timed_rating())
-                   .groupBy(F.trunc(F.to_date("rated_at"), "month").alias("month"))
+                   .groupBy(utc_month(F.col("rated_at")).alias("month"))
                    .agg(F.count(F.lit(1)).alias("n_ratings"),
                         F.count_distinct("user_id").alias("n_users"),
                         F.count_distinct("item_id").alias("n_items"),
@@ -268,7 +269,7 @@ def genre_year_trend(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Volume and mean rating per (year, genre).  Ratings are summed per
     (item, year) first, so the genre expansion sees aggregated rows."""
     per_item = (ratings.where(valid_timed_rating())
-                       .groupBy("item_id", F.year("rated_at").alias("year"))
+                       .groupBy("item_id", utc_year(F.col("rated_at")).alias("year"))
                        .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")))
     return (per_item.join(movie_genres(movies), "item_id")
                     .groupBy("year", "genre")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from newsreel.schemas import TABLES
@@ -32,6 +34,16 @@ def read_table_or_empty(spark: SparkSession, tables_dir: str, name: str) -> Data
     return read_table(spark, tables_dir, name) if fs.exists(path) else spark.createDataFrame([], TABLES[name])
 
 
+def table_version(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """A tag that changes whenever the table's files are replaced or added to."""
+    fs, path = hadoop_fs(spark, table_path(tables_dir, name))
+    if not fs.exists(path):
+        return "missing"
+    files = fs.listStatus(path)
+    seen = sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in files)
+    return hashlib.sha1(repr(seen).encode()).hexdigest()[:10]
+
+
 class Tables:
     """Lazy accessor: ``Tables(spark, dir).ratings`` scans ratings.parquet."""
 

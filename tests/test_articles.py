@@ -6,6 +6,8 @@ from __future__ import annotations
 import hashlib
 import itertools
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -78,19 +80,18 @@ def test_upsert_inserts_updates_keeps(spark):
     batch = spark.createDataFrame([("b", 0.9), ("c", 0.5)], SENTIMENT_SCORES)
     out = {r.title: r.score for r in articles.upsert(store, batch).collect()}
     assert out == {"a": 0.1, "b": 0.9, "b ": 0.3, "c": 0.5}
-    changes = {r.title: r.change for r in articles.upsert_changes(store, batch).collect()}
+    changes = {r.title: r.change for r in articles.upsert_changes(store, batch, articles.upsert(store, batch)).collect()}
     assert changes == {"a": "kept", "b": "updated", "b ": "kept", "c": "inserted"}
 
 
-def test_score_store_versions_are_repeatable(spark, scratch):
-    root = f"{scratch}/store"
-    seed = spark.createDataFrame([("a", 0.1)], SENTIMENT_SCORES)
-    batch = spark.createDataFrame([("b", 0.5)], SENTIMENT_SCORES)
-    first = sorted(articles.upsert_store(spark, root, batch, before=seed).collect())
-    again = sorted(articles.upsert_store(spark, root, batch, before=seed).collect())
-    empty = spark.createDataFrame([], SENTIMENT_SCORES)
-    unchanged = sorted(articles.upsert_store(spark, root, empty, before=seed).collect())
-    assert first == again == unchanged == sorted([("a", 0.1), ("b", 0.5)])
+def test_score_store_keeps_earlier_runs_until_its_table_is_replaced(spark, scratch):
+    put = lambda rows: pq.write_table(pa.table(dict(zip(("title", "score"), map(list, zip(*rows))))), f"{scratch}/sentiment_scores.parquet")
+    run = lambda rows: sorted(map(tuple, articles.upsert_scores(spark, scratch, spark.createDataFrame(rows, SENTIMENT_SCORES)).collect()))
+    put([("a", 0.1), ("gone", 0.2)])
+    assert run([("b", 0.5)]) == run([("b", 0.5)]) == [("a", 0.1), ("b", 0.5), ("gone", 0.2)]
+    assert run([("a", 0.7)]) == run([]) == [("a", 0.7), ("b", 0.5), ("gone", 0.2)]
+    put([("a", 0.3), ("new", 0.4)])
+    assert run([("c", 0.6)]) == run([("c", 0.6)]) == [("a", 0.3), ("c", 0.6), ("new", 0.4)]
 
 
 def test_article_scores_rerun_gives_same_store(spark):
