@@ -24,7 +24,7 @@ from newsreel.llm.quality import let
 
 GRAM, WINDOW = 5, 6
 SPAN = GRAM + WINDOW - 1
-#: Benchmark words whose items are broadcast at once, about 20 MB of hashes.
+#: Benchmark words whose items are broadcast at once, at most 60 MB of hashes.
 BROADCAST_WORDS = 1_000_000
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -88,8 +88,12 @@ def find_passages(docs: DataFrame, items: DataFrame, id_col: str, text_col: str,
         own = bench.where(F.pmod(F.xxhash64("item_words"), F.lit(portions)) == portion)
         for size in [*short, SPAN]:
             gram, window = (GRAM, WINDOW) if size == SPAN else (size, 1)
+            # Each mark brings the words that a window around it can hold, not its whole item.
+            around, reach = F.greatest(F.col("item_at") - (SPAN - GRAM), F.lit(0)), 2 * SPAN - GRAM
             marks = own.where(F.col("size") == size).select(
-                "item", "item_words", F.inline(winnow(F.col("item_words"), gram, window)).alias("item_at", "hash"))
+                "item", "item_words", F.inline(winnow(F.col("item_words"), gram, window)).alias("item_at", "hash")) \
+                .select("item", "hash", F.slice("item_words", around + 1, reach).alias("item_words"),
+                        (F.col("item_at") - around).alias("item_at"))
             found = (texts.select("id", "text_hash", "words", winnow(F.col("words"), gram, window).alias("marks"))
                      # Not explode: Spark would add a filter on the array, and so compute it twice.
                      .select("id", "text_hash", "words", F.explode_outer("marks").alias("mark"))
@@ -140,5 +144,6 @@ def without_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_i
                          item_id: str = "item_id", item_text: str = "text") -> DataFrame:
     """The rows of ``docs`` that share no passage with an item, unchanged."""
     hits = stored(find_passages(docs, items, id_col, text_col, item_id, item_text)
-                  .select(F.col("id").alias("hit_id"), F.col("text_hash").alias("hit_hash")).distinct(), "hit-documents")
-    return docs.join(hits, F.col(id_col).eqNullSafe(F.col("hit_id")) & (F.xxhash64(text_col) == F.col("hit_hash")), "left_anti")
+                  .select("id", "text_hash").distinct(), "hit-documents")
+    same = F.col(f"doc.`{id_col}`").eqNullSafe(F.col("hit.id")) & (F.xxhash64(f"doc.`{text_col}`") == F.col("hit.text_hash"))
+    return docs.alias("doc").join(hits.alias("hit"), same, "left_anti")

@@ -14,6 +14,7 @@ starts anywhere else is removed.  Two passes find the windows:
 
 from __future__ import annotations
 
+import functools
 import re
 from collections.abc import Iterable, Iterator
 from itertools import chain
@@ -23,6 +24,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from newsreel.llm.corpus import GROUP_BYTES, group_of, text_slices, texts_of
 
@@ -33,11 +35,19 @@ BLOCK_CELLS = 1 << 20
 #: keeps the broadcast bits at 64 MB.  A fuller sketch lets more windows pass to
 #: the exact grouping; it never loses one.
 LEAST_CELLS, MOST_CELLS = BLOCK_CELLS, 1 << 28
-CACHED_WORDS = 250_000
+CACHED_WORDS = 100_000
+#: Runs that are hashed in one step, which bounds the tables of powers.
+STEP = 1 << 17
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
 
-_powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+@functools.cache
+def powers(base: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of a base and of its inverse, for one step and the words that reach beyond it."""
+    up, down = (np.full(STEP + WINDOW, b, np.uint64) for b in (BASES[base], pow(BASES[base], -1, 1 << 64)))
+    up[0] = down[0] = 1
+    return np.cumprod(up), np.cumprod(down)
 
 
 class WordHashes(dict):
@@ -69,18 +79,12 @@ def window_starts(counts: np.ndarray) -> np.ndarray:
 
 def run_hashes(codes: np.ndarray, size: int, base: int = 0) -> np.ndarray:
     """A hash of each ``size`` codes in a row, from prefix sums."""
-    n = len(codes)
-    if n < size:
-        return np.zeros(0, np.uint64)
-    if base not in _powers or len(_powers[base][0]) < n:
-        length = 1 << n.bit_length()
-        up = np.full(length, BASES[base], np.uint64)
-        down = np.full(length, pow(BASES[base], -1, 1 << 64), np.uint64)
-        up[0] = down[0] = 1
-        _powers[base] = np.cumprod(up), np.cumprod(down)
-    up, down = _powers[base]
-    sums = np.append(np.uint64(0), np.cumsum(codes * up[:n]))
-    out = (sums[size:] - sums[:-size]) * down[:n - size + 1]
+    up, down = powers(base)
+    out = np.empty(max(0, len(codes) - size + 1), np.uint64)
+    for start in range(0, len(out), STEP):
+        own = codes[start:start + STEP + size - 1]
+        sums = np.append(np.uint64(0), np.cumsum(own * up[:len(own)]))
+        out[start:start + STEP] = (sums[size:] - sums[:-size]) * down[:len(own) - size + 1]
     out ^= out >> np.uint64(32)
     out *= np.uint64(0xBF58476D1CE4E5B9)
     return out ^ (out >> np.uint64(29))
@@ -192,7 +196,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     shared = spark.sparkContext.broadcast(repeated_cells(docs, text_col, cells))
 
     others = [c for c in docs.columns if c not in (text_col, "n_words", "n_removed")]
-    rest = F.struct(*others) if others else F.struct(F.lit(None).cast("int").alias("none"))
+    rest = F.struct(*[F.col(f"`{c}`") for c in others]) if others else F.struct(F.lit(None).cast("int").alias("none"))
     grouped = docs.select(group_of(id_col, text_col, groups).alias("grp"), rest.alias("rest"),
                           F.col(text_col).alias("text"))
 
@@ -250,8 +254,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     same = Window.partitionBy("hash", "check")
     told = (sent.withColumn("total", F.sum("n").over(same)).where("n = 1 AND total > 1")
             .select("grp", "hash", "check"))
-    kind = grouped.schema["rest"].dataType.simpleString()
+    made = T.StructType([grouped.schema["rest"], T.StructField("text", T.StringType()),
+                         T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
     out = grouped.groupBy("grp").cogroup(told.groupBy("grp")).applyInArrow(
-        cut, f"rest {kind}, text string, n_words bigint, n_removed bigint")
+        cut, made)
     return out.select(*[F.col("text").alias(text_col) if c == text_col else F.col("rest")[c].alias(c)
                         for c in docs.columns if c not in ("n_words", "n_removed")], "n_words", "n_removed")
