@@ -16,13 +16,13 @@ from newsreel.llm.queries import tokenizer_file
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that no quality rule rejects."""
+    """Documents that no quality rule rejects; those without text are rejected."""
     rules = quality.content_rules(docs, read_corpus(spark, tables_dir, "labels"))
     return quality.keep_good(docs, rules=quality.BASE_RULES | rules)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
+    """One document of each group of near duplicates, repeated rows included."""
     prepare(spark)
     return simhash.keep_one(docs, words=3, distance=2)
 
@@ -30,20 +30,26 @@ def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 def without_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, without the passages that they share.
 
-    A document that consists of such passages stays, with an empty text.
+    A document that consists of such passages stays, with an empty text, and a null
+    text stays null.  Columns other than ``text`` and ``n_chars`` are kept as they are.
     """
     prepare(spark)
-    cut = substrings.remove_repeats(docs)
-    return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row")
+    cut = substrings.remove_repeats(docs.select("doc_id", "text", others))
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return cut.select(*[(new[c] if c in new else F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that share no passage with a benchmark item."""
+    """Documents that share no passage with a benchmark item; null texts share none."""
     return decontamination.without_contaminated(docs, read_corpus(spark, tables_dir, "benchmark"))
 
 
 def encoded(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """(doc_id, token_ids, text): BPE ids of each document, and the text they decode to."""
+    """(doc_id, token_ids, text): BPE ids of each document, and the text they decode to.
+
+    A null text becomes an empty one, without ids.
+    """
     prepare(spark)
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
     found = bpe.decode_documents(bpe.encode_documents(docs, ranks), ranks)
