@@ -6,15 +6,15 @@ the rows holding both columns.  These are the co-occurrence statistics of
 item-to-item similarity.
 
 Pairs are never emitted as rows.  Columns are hashed into ``n_blocks``
-blocks and numbered within each block; rows are hashed into ``n_chunks``
-chunks.  Every cell is sent to the pairs of its block with the blocks that its
+blocks and numbered within each block; the rows of each pair of blocks are
+hashed into chunks.  Every cell is sent to the pairs of its block with the blocks that its
 row has cells in, and each (chunk, block pair) group accumulates its rows' products
 into one array per block pair with numpy, emitting only the non-zero
 entries.  Partial sums are then added per column pair.  So:
 
 * a row with very many cells (a hot user) is split across block pairs, and
   a column with very many cells (a hot item) across chunks;
-* every group holds about ``GROUP_CELLS`` cells and one block-pair array,
+* every group holds at most about ``GROUP_CELLS`` cells and one block-pair array,
   and products are expanded in bounded batches;
 * the shuffle carries each cell at most once per block that its row occupies,
   plus pre-summed partials.
@@ -50,14 +50,14 @@ PARTIAL_SCHEMA = T.StructType([
 
 
 def column_index(cells: DataFrame, col: str, n_blocks: int) -> DataFrame:
-    """(col, block, idx): a hash block per column and a dense number within
-    its block.  The numbering window is partitioned by block, so it runs
-    as ``n_blocks`` parallel sorts."""
-    cols = cells.select(col).distinct()
+    """(col, block, idx, block_cells): a hash block per column, a dense number within
+    its block, and how many cells the block has.  The windows are partitioned by
+    block, so they run as ``n_blocks`` parallel sorts of one row per column."""
     block = F.pmod(F.xxhash64(F.col(col)), F.lit(n_blocks)).cast("int")
-    w = Window.partitionBy("block").orderBy(col)
-    return (cols.withColumn("block", block)
-                .withColumn("idx", (F.row_number().over(w) - 1).cast("int")))
+    own = Window.partitionBy("block")
+    return (cells.groupBy(col).agg(F.count(F.lit(1)).alias("n")).withColumn("block", block)
+                 .select(col, "block", (F.row_number().over(own.orderBy(col)) - 1).cast("int").alias("idx"),
+                         F.sum("n").over(own).alias("block_cells")))
 
 
 def _accumulate(lo_rows, lo_idx, lo_val, hi_start, hi_count, hi_idx, hi_val,
@@ -126,39 +126,37 @@ def _block_products(pdf: pd.DataFrame) -> pd.DataFrame:
                          "j": (nz % width).astype("int32"), "g": g[nz], "c": c[nz]})
 
 
-def plan_sizes(n_cols: int, n_cells: int) -> tuple[int, int]:
-    """Blocks and row chunks for a matrix with the given column and cell
-    counts: a group holds one chunk's cells of two blocks."""
-    n_blocks = max(1, math.ceil(n_cols / BLOCK_COLUMNS))
-    per_group = 2 * n_cells / n_blocks if n_blocks > 1 else n_cells
-    return n_blocks, max(1, math.ceil(per_group / GROUP_CELLS))
+def spread_cells(cells: DataFrame, row: str, col: str, value: str, index: DataFrame) -> DataFrame:
+    """Each cell once for every pair of blocks that it has a part in, with its group.
+
+    A pair's rows are divided into as many chunks as its two blocks have cells for, so
+    a block with a very popular column gets more chunks than others.  Chunks are dealt
+    by a hash and aim at half of ``GROUP_CELLS``, which leaves room for uneven ones.
+    """
+    located = (cells.select(F.col(row).alias("r"), F.col(col), F.col(value).cast("double").alias("v"))
+                    .join(index, col))
+    # A row's cells meet only in the blocks that the row has cells in.
+    occupied = located.groupBy("r").agg(F.collect_set(F.struct("block", "block_cells")).alias("blocks"))
+    other = F.col("other.block")
+    most = F.col("block_cells") + F.when(other != F.col("block"), F.col("other.block_cells")).otherwise(0)
+    chunks = F.ceil(2 * most / GROUP_CELLS)
+    return (located.join(occupied, "r").withColumn("other", F.explode("blocks"))
+                   .select(F.pmod(F.xxhash64("r"), chunks).cast("int").alias("chunk"), "r", "block", "idx", "v",
+                           F.least("block", other).alias("lo"), F.greatest("block", other).alias("hi")))
 
 
 def gram(cells: DataFrame, row: str, col: str, value: str) -> DataFrame:
     """(col_a, col_b, g, c) for every column pair with col_a <= col_b (by
     block and number; callers order names themselves) sharing a row.
 
-    The diagonal (col_a == col_b) is included.  Block and chunk counts are
-    derived from the measured numbers of distinct columns and rows.
+    The diagonal (col_a == col_b) is included.  The number of blocks follows from
+    that of distinct columns, and the size of groups from the cells of each block.
     """
     ship_package(cells.sparkSession)
-    counts = cells.agg(F.count_distinct(col).alias("nc"), F.count(F.lit(1)).alias("n")).first()
-    n_blocks, n_chunks = plan_sizes(int(counts["nc"] or 0), int(counts["n"] or 0))
-    index = column_index(cells, col, n_blocks)
-    located = (cells.select(F.col(row).alias("r"), F.col(col), F.col(value).cast("double")
-                            .alias("v"))
-                    .join(index, col)
-                    .withColumn("chunk", F.pmod(F.xxhash64(F.col("r")), F.lit(n_chunks))
-                                .cast("int")))
-    # A row's cells meet only in the blocks that the row has cells in.
-    occupied = located.groupBy("r").agg(F.collect_set("block").alias("blocks"))
-    spread = (located.join(occupied, "r")
-                     .select("chunk", "r", "block", "idx", "v", F.explode("blocks").alias("other"))
-                     .select("chunk", "r", "block", "idx", "v",
-                             F.least("block", "other").alias("lo"),
-                             F.greatest("block", "other").alias("hi")))
-    partial = (spread.groupBy("chunk", "lo", "hi")
-                     .applyInPandas(_block_products, PARTIAL_SCHEMA))
+    n_cols = cells.agg(F.count_distinct(col)).first()[0]
+    index = column_index(cells, col, max(1, math.ceil(n_cols / BLOCK_COLUMNS)))
+    partial = (spread_cells(cells, row, col, value, index).groupBy("chunk", "lo", "hi")
+               .applyInPandas(_block_products, PARTIAL_SCHEMA))
     summed = (partial.groupBy("lo", "i", "hi", "j")
                      .agg(F.sum("g").alias("g"), F.sum("c").alias("c")))
     a = index.select(F.col("block").alias("lo"), F.col("idx").alias("i"),

@@ -101,6 +101,26 @@ def global_positions(df: DataFrame, order: Sequence[Column], name: str = "pos",
         (F.col("r._before") + F.col("l._place") - F.col("r._first") + 1).alias(name))
 
 
+def totals_before(rows: DataFrame, keys: Sequence[str], time: str, value: str, name: str) -> DataFrame:
+    """Add ``<name>_n`` and ``<name>_sum``: how many rows of the same ``keys`` are
+    strictly earlier, and the sum of their ``value``.
+
+    Rows are put in order within a key's days only, and each day starts from the
+    totals of the days before it, so a key with a large share of all rows is
+    spread over as many tasks as it has days.  Counts are 0 and sums null at first.
+    """
+    dated = rows.withColumns({"_at": F.unix_micros(time), "_day": F.floor(F.unix_seconds(time) / 86_400)})
+    earlier = Window.partitionBy(*keys, "_day").orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)
+    days = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    before = (dated.groupBy(*keys, "_day").agg(F.count(value).alias("_n"), F.sum(value).alias("_s"))
+                   .select(*keys, "_day", F.sum("_n").over(days).alias("_n"), F.sum("_s").over(days).alias("_s")))
+    zero, own_n, own_sum = F.lit(0), F.count(value).over(earlier), F.sum(value).over(earlier)
+    return (dated.withColumns({f"{name}_n": own_n, f"{name}_sum": own_sum}).join(before, [*keys, "_day"])
+                 .withColumns({f"{name}_n": F.col(f"{name}_n") + F.coalesce("_n", zero),
+                               f"{name}_sum": F.coalesce(F.col(f"{name}_sum") + F.col("_s"), f"{name}_sum", "_s")})
+                 .drop("_at", "_day", "_n", "_s"))
+
+
 def rank_by_ranges(df: DataFrame, partition: Sequence[str], key: str, name: str = "rank",
                    width: int = 1 << 20) -> DataFrame:
     """Number rows 1, 2, ... per ``partition`` by an integer ``key`` that is

@@ -16,7 +16,7 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import ahocorasick
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -71,21 +71,24 @@ def with_article_text(pages: DataFrame, source_col: str = "source") -> DataFrame
 FETCH_COLUMNS = ("page_id", "fetched_at", "http_status")
 
 
-def latest_fetches(article_pages: DataFrame, columns: Sequence[str] = (*FETCH_COLUMNS, "html")
-                   ) -> DataFrame:
-    """Per url: ``columns`` of the latest fetch (fetched_at, then page_id) and
-    n_fetches.  Only these columns are read, so leave ``html`` out where the
-    page itself isn't needed."""
-    latest = F.max_by(F.struct(*columns), F.struct("fetched_at", "page_id"))
+def latest_fetches(article_pages: DataFrame) -> DataFrame:
+    """Per url: ``FETCH_COLUMNS`` of the latest fetch (fetched_at, then page_id)
+    and n_fetches.  The pages themselves aren't read; see ``with_html``."""
+    latest = F.max_by(F.struct(*FETCH_COLUMNS), F.struct("fetched_at", "page_id"))
     return (article_pages.groupBy("url")
                          .agg(latest.alias("_l"), F.count(F.lit(1)).alias("n_fetches"))
-                         .select("url", *[f"_l.{c}" for c in columns], "n_fetches"))
+                         .select("url", *[f"_l.{c}" for c in FETCH_COLUMNS], "n_fetches"))
+
+
+def with_html(fetches: DataFrame, article_pages: DataFrame) -> DataFrame:
+    """Fetch the pages of the chosen ``fetches`` by page_id, after the choice is made."""
+    return fetches.join(article_pages.select("page_id", "html"), "page_id")
 
 
 def stored_articles(article_pages: DataFrame) -> DataFrame:
     """Latest fetch of each url with status 200, with its text extracted
     for the site its host belongs to."""
-    ok = latest_fetches(article_pages).where(F.col("http_status") == 200)
+    ok = with_html(latest_fetches(article_pages).where(F.col("http_status") == 200), article_pages)
     return with_article_text(ok.withColumn("source", source_of_url(F.col("url"))))
 
 
@@ -114,9 +117,8 @@ def collect(search_pages: DataFrame, article_pages: DataFrame) -> DataFrame:
     """
     links = collected_links(search_pages)
     wanted = links.select(F.col("article_url").alias("url"), "source").distinct()
-    latest = latest_fetches(article_pages.join(wanted.select("url").distinct(), "url",
-                                               "left_semi"))
-    parsed = with_article_text(latest.join(wanted, "url")) \
+    latest = latest_fetches(article_pages).join(wanted, "url")
+    parsed = with_article_text(with_html(latest, article_pages)) \
         .select(F.col("url").alias("article_url"), "source", "title", "content")
     return (links.join(parsed, ["article_url", "source"], "left")
                  .select("page_id", "source", "ticker", "link_rank", "article_url",
@@ -251,7 +253,7 @@ def monthly_sentiment(search_pages: DataFrame, article_pages: DataFrame, scores:
     found = (collect(search_pages, article_pages).where(F.col("title").isNotNull())
              .select(F.lower(F.regexp_replace("ticker", edge, "")).alias("company"),
                      "source", "article_url", "title").distinct())
-    months = latest_fetches(article_pages, FETCH_COLUMNS).select(
+    months = latest_fetches(article_pages).select(
         F.col("url").alias("article_url"), utc_month(F.col("fetched_at")).alias("month"))
     return (found.join(months, "article_url").join(scores.select("title", "score"), "title", "left")
                  .groupBy("company", "month")
@@ -297,7 +299,7 @@ def strip_page_markup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_article_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    latest = latest_fetches(Tables(spark, tables_dir).article_pages, FETCH_COLUMNS)
+    latest = latest_fetches(Tables(spark, tables_dir).article_pages)
     return latest.select("url", "page_id", "fetched_at", "http_status", "n_fetches")
 
 
@@ -457,6 +459,50 @@ def search(search_terms: DataFrame, article_pages: DataFrame, work: str) -> Data
     return rank_matches(materialize(matches, f"{work}/search_matches"))
 
 
+RESULTS_PER_SEARCH = 5
+# Parameters of the relevance formula (BM25): how soon repeats of a word stop
+# counting, and how much long articles are marked down.
+REPEATS, LENGTH_SHARE = 1.2, 0.75
+
+
+def words(text: Column) -> Column:
+    """Lower-case runs of letters, marks and numbers, in order."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), F.lit(0))
+
+
+def most_relevant(search_terms: DataFrame, articles: DataFrame, k: int = RESULTS_PER_SEARCH) -> DataFrame:
+    """The ``k`` articles of each source that are most relevant to each term (BM25).
+
+    ``articles`` has url, source, title and content, and is read several times.
+    Only words that a term has leave an article, each once with its count, and terms
+    with the same words are ranked once.
+    """
+    wanted = search_terms.select("term_pos", "ticker", F.array_sort(F.array_distinct(words(F.col("ticker")))).alias("query")) \
+                         .where(F.size("query") > 0)
+    queries = wanted.select("query").distinct().select("query", F.explode("query").alias("word"))
+    said = articles.select("url", "source", words(F.concat_ws(" ", "title", "content")).alias("words"))
+    sources = said.groupBy("source").agg(F.count(F.lit(1)).alias("n_articles"), F.avg(F.size("words")).alias("mean_length"))
+    found = (said.select("url", "source", F.size("words").alias("length"), F.explode("words").alias("word"))
+                 .join(queries.select("word").distinct(), "word", "left_semi")
+                 .groupBy("source", "word", "url").agg(F.count(F.lit(1)).alias("f"), F.first("length").alias("length")))
+    having = found.groupBy("source", "word").agg(F.count(F.lit(1)).alias("n"))
+    c = F.col
+    rarity = F.log(1 + (c("n_articles") - c("n") + 0.5) / (c("n") + 0.5))
+    weight = rarity * (REPEATS + 1) * c("f") / (
+        c("f") + REPEATS * (1 - LENGTH_SHARE) + REPEATS * LENGTH_SHARE * c("length") / c("mean_length"))
+    scored = (found.join(having, ["source", "word"]).join(sources, "source").select("source", "word", "url", weight.alias("weight"))
+                   .join(queries, "word").groupBy("query", "source", "url").agg(F.sum("weight").alias("relevance")))
+    best = ordered_rank(scored, ["query", "source"], [F.round("relevance", 9).desc(), F.col("url")], k, name="link_rank")
+    return wanted.join(best, "query").select("term_pos", "ticker", "source", "link_rank", F.col("url").alias("article_url"), "relevance")
+
+
+def rank_search_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five most relevant stored articles of each site for each search term."""
+    t = Tables(spark, tables_dir)
+    texts = stored_articles(t.article_pages).where(F.col("source").isNotNull()).select("url", "source", "title", "content")
+    return most_relevant(t.search_terms, materialize(texts, f"{work_folder(spark, tables_dir)}/titled_texts"))
+
+
 def work_folder(spark: SparkSession, tables_dir: str) -> str:
     return job_path(spark, "tables", input_tag(tables_dir), run_tag())
 

@@ -11,7 +11,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsreel.operators.relational import ordered_rank, pick_by
@@ -21,7 +21,7 @@ from newsreel.session import input_tag, job_path, run_tag
 from newsreel.sources.archives import archive_members, expand_archives, member_base
 from newsreel.sources.delimited import (decode_latin1, drop_trailing_cr, parse_catalogue_lines,
                                         parse_rating_lines, parse_user_lines)
-from newsreel.sources.sinks import materialize, read_latest, version_path, write_version
+from newsreel.sources.sinks import materialize, version_path, write_version
 from newsreel.sources.tables import Tables
 
 FEED_COLUMNS = ["file_name", "line_no", *MOVIE_COLUMNS]
@@ -73,6 +73,35 @@ def upsert_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(MOVIES).parquet(version_path(root, version))
 
 
+def catalogue_versions(movies: DataFrame, feed: DataFrame) -> DataFrame:
+    """Every version of each catalogue row: the row of ``movies``, then the states
+    that feed lines gave it, in (file_name, line_no) order.
+
+    A state equal to the one before it makes no version.  ``changed`` lists the
+    columns that differ from the version before; ``file_name`` and ``line_no`` name
+    the line that made the version, and are null for the row of ``movies``.
+    """
+    states = movies.select(*MOVIE_COLUMNS).unionByName(feed.select(*FEED_COLUMNS), allowMissingColumns=True)
+    own = Window.partitionBy("item_id").orderBy(F.col("file_name").asc_nulls_first(), "line_no")
+    values = MOVIE_COLUMNS[1:]
+    before = F.lag(F.struct(F.lit(True).alias("known"), *values)).over(own)
+    differing = F.array_compact(F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"before.{c}")), F.lit(c)) for c in values]))
+    none = F.array().cast("array<string>")
+    versions = (states.withColumn("before", before)
+                .withColumn("changed", F.when(F.col("before").isNull(), none).otherwise(differing))
+                .where(F.col("before").isNull() | (F.size("changed") > 0)))
+    return versions.select("item_id", F.row_number().over(own).alias("version"), "file_name", "line_no", "changed",
+                           F.lead(F.lit(1)).over(own).isNull().alias("is_current"), *values)
+
+
+def catalogue_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The versions of all catalogue rows, committed as a new version of the history table."""
+    t = Tables(spark, tables_dir)
+    history = catalogue_versions(t.movies, feed_rows(parse_feed(t.movie_lines)))
+    root = job_path(spark, "stores", input_tag(tables_dir), "catalogue_history")
+    return spark.read.parquet(version_path(root, write_version(history, root)))
+
+
 # ------------------------------------------------------------- archives
 
 def list_archive_members(spark: SparkSession, tables_dir: str) -> DataFrame:

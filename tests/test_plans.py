@@ -7,7 +7,7 @@ import pytest
 
 from conftest import data_dir
 from newsreel.operators.similarity import correlations_to_anchor, user_title_cells
-from newsreel.plans import ratings
+from newsreel.plans import articles, ratings
 from newsreel.sources.tables import Tables
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
@@ -48,3 +48,11 @@ def test_top_rated_reads_only_needed_columns(spark):
 def test_top_k_is_take_ordered(spark):
     plan = plan_of(core_reports(spark, data_dir("sf0.001"))["top_rated"])
     assert "TakeOrderedAndProject" in plan
+
+
+def test_chosen_pages_are_fetched_after_the_choice(spark):
+    """No aggregate carries whole pages: the HTML joins once the page ids are known."""
+    t = Tables(spark, data_dir("sf0.001"))
+    for chosen in (articles.stored_articles(t.article_pages), articles.collect(t.search_pages, t.article_pages)):
+        aggregates = [line for line in plan_of(chosen).splitlines() if "Aggregate" in line]
+        assert aggregates and not any("html" in line for line in aggregates)

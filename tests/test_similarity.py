@@ -79,6 +79,20 @@ def test_gram_matches_numpy_with_hot_row_and_column(spark, monkeypatch):
     assert got == want
 
 
+def test_no_group_of_the_gram_matrix_is_overfull(spark, monkeypatch):
+    from pyspark.sql import functions as F
+    monkeypatch.setattr(gram_module, "GROUP_CELLS", 2000)
+    draw = np.random.default_rng(4)
+    # Everybody rated the first title, and few people any other.
+    rows = [(u, 0, 1.0) for u in range(20_000)] + [(int(u), int(t), 1.0) for u, t in
+            {*zip(draw.integers(0, 20_000, 9000).tolist(), draw.integers(1, 3000, 9000).tolist())}]
+    cells = spark.createDataFrame(rows, "r int, c int, v double")
+    index = gram_module.column_index(cells, "c", 6)
+    groups = gram_module.spread_cells(cells, "r", "c", "v", index).groupBy("chunk", "lo", "hi").count()
+    assert groups.select(F.max("count")).first()[0] <= 2000
+    assert groups.select(F.sum("count")).first()[0] >= len(rows)
+
+
 def test_global_positions_are_dense_and_ordered(spark):
     from pyspark.sql import functions as F
     from newsreel.operators.relational import global_positions
