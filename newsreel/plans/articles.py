@@ -20,12 +20,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from newsreel.functions.html import article_parts_udf, result_links_udf, source_of_url
-from newsreel.functions.text import (WHITESPACE_CLASS, clean_text, collapse_whitespace,
-                                     hash_score, normalise_label, word_count)
+from newsreel.functions.html import result_links_udf, source_of_url
+from newsreel.functions.text import WHITESPACE_CLASS, clean_text, hash_score, normalise_label, word_count
 from newsreel.functions.utc import utc_date, utc_month
 from newsreel.operators.minhash import near_duplicates
 from newsreel.operators.relational import ordered_rank, pick_by, rank_by_ranges
+from newsreel.plans.page_texts import with_text
 from newsreel.schemas import SENTIMENT_SCORES
 from newsreel.session import input_tag, job_path, run_tag, ship_package
 from newsreel.sources.sinks import materialize, read_latest, version_path, write_version
@@ -56,18 +56,6 @@ def first_distinct_links(links: DataFrame, k: int = LINKS_PER_SEARCH) -> DataFra
     return ranked.select("page_id", "link_rank", F.col("url").alias("article_url"))
 
 
-def with_article_text(pages: DataFrame, source_col: str = "source") -> DataFrame:
-    """Add ``title`` (headline, white space collapsed, or null), ``content``
-    (cleaned body, '' without container) and ``n_containers``."""
-    ship_package(pages.sparkSession)
-    parts = article_parts_udf(F.col("html"), F.col(source_col))
-    return (pages.withColumn("_a", parts)
-                 .withColumn("title", collapse_whitespace(F.col("_a.title_raw")))
-                 .withColumn("content", clean_text(F.col("_a.body_raw")))
-                 .withColumn("n_containers", F.col("_a.n_containers"))
-                 .drop("_a"))
-
-
 FETCH_COLUMNS = ("page_id", "fetched_at", "http_status")
 
 
@@ -89,13 +77,13 @@ def stored_articles(article_pages: DataFrame) -> DataFrame:
     """Latest fetch of each url with status 200, with its text extracted
     for the site its host belongs to."""
     ok = with_html(latest_fetches(article_pages).where(F.col("http_status") == 200), article_pages)
-    return with_article_text(ok.withColumn("source", source_of_url(F.col("url"))))
+    return with_text(ok.withColumn("source", source_of_url(F.col("url"))))
 
 
 def extract_pages(article_pages: DataFrame) -> DataFrame:
     """Every fetch with source, title, content and word count."""
     withsrc = article_pages.withColumn("source", source_of_url(F.col("url")))
-    return with_article_text(withsrc).withColumn("n_words", word_count(F.col("content")))
+    return with_text(withsrc).withColumn("n_words", word_count(F.col("content")))
 
 
 # --------------------------------------------------------------- collect
@@ -118,7 +106,7 @@ def collect(search_pages: DataFrame, article_pages: DataFrame) -> DataFrame:
     links = collected_links(search_pages)
     wanted = links.select(F.col("article_url").alias("url"), "source").distinct()
     latest = latest_fetches(article_pages).join(wanted, "url")
-    parsed = with_article_text(with_html(latest, article_pages)) \
+    parsed = with_text(with_html(latest, article_pages)) \
         .select(F.col("url").alias("article_url"), "source", "title", "content")
     return (links.join(parsed, ["article_url", "source"], "left")
                  .select("page_id", "source", "ticker", "link_rank", "article_url",

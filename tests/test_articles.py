@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from newsreel.functions.html import scan_article, scan_links
 from newsreel.functions.text import hash_score
-from newsreel.plans import articles
+from newsreel.plans import articles, page_texts
 from newsreel.schemas import SENTIMENT_SCORES
 
 SEARCH_URL = "https://storyhub.example/search?q=x"
@@ -129,3 +129,15 @@ def test_search_hit_ranks_follow_page_order(spark):
     want = got.withColumn("want", F.row_number().over(w))
     assert want.where(F.col("want") != F.col("hit_rank")).count() == 0
     assert got.select("term_pos", "url").distinct().count() == got.count()
+
+
+def test_unchanged_pages_are_parsed_once(spark, monkeypatch):
+    parsed, parse = [], page_texts.parse
+    monkeypatch.setattr(page_texts, "parse", lambda pages: (parsed.extend(r.page for r in pages.collect()), parse(pages))[1])
+    page = "<h1>{}</h1><div class='quill-content'><p>Made up for the test.</p></div>"
+    table = lambda *titles: spark.createDataFrame([(i, page.format(t), "storyhub") for i, t in enumerate(titles)],
+                                                  "page_id bigint, html string, source string")
+    run = lambda *titles: [r.title for r in page_texts.with_text(table(*titles)).orderBy("page_id").collect()]
+    assert run("one", "two", "one") == ["one", "two", "one"] and len(parsed) == 2
+    assert run("one", "two", "one") == ["one", "two", "one"] and len(parsed) == 2
+    assert run("two", "three") == ["two", "three"] and len(parsed) == 3
