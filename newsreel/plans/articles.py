@@ -24,7 +24,7 @@ from newsreel.functions.html import result_links_udf, source_of_url
 from newsreel.functions.text import WHITESPACE_CLASS, clean_text, hash_score, normalise_label, word_count
 from newsreel.functions.utc import utc_date, utc_month
 from newsreel.operators.minhash import near_duplicates
-from newsreel.operators.relational import ordered_rank, pick_by, rank_by_ranges
+from newsreel.operators.relational import ordered_rank, pick_by, rank_by_ranges, spread
 from newsreel.plans.page_texts import with_text
 from newsreel.schemas import SENTIMENT_SCORES
 from newsreel.session import input_tag, job_path, run_tag, ship_package
@@ -438,7 +438,7 @@ def article_texts(article_pages: DataFrame, work: str) -> DataFrame:
     """Extracted text of the stored articles, written under ``work`` so that each
     page is parsed once, however often the text is read."""
     texts = stored_articles(article_pages).select("url", "page_id", "fetched_at", "content")
-    return materialize(texts, f"{work}/article_texts")
+    return materialize(spread(texts, "url"), f"{work}/article_texts")
 
 
 def search(search_terms: DataFrame, article_pages: DataFrame, work: str) -> DataFrame:
@@ -547,7 +547,7 @@ NEAR_DUPLICATE_THRESHOLD = 0.8
 def near_copies(texts: DataFrame, threshold: float = NEAR_DUPLICATE_THRESHOLD) -> DataFrame:
     """Pairs of articles (url, content) whose bodies' 5-word shingle sets have
     Jaccard similarity >= threshold.  Reads ``texts`` several times."""
-    return near_duplicates(texts.select("url", "content"), "url", "content", threshold)
+    return near_duplicates(spread(texts.select("url", "content"), "url"), "url", "content", threshold)
 
 
 def near_duplicate_articles(spark: SparkSession, tables_dir: str) -> DataFrame:

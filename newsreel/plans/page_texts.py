@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsreel.functions import html, text
+from newsreel.operators.relational import spread
 from newsreel.session import job_path, run_tag, ship_package
 from newsreel.sources.sinks import hadoop_fs, materialize
 
@@ -60,6 +61,6 @@ def with_text(pages: DataFrame, source_col: str = "source") -> DataFrame:
                .join(stored_texts(spark).select("page", "site"), ["page", "site"], "left_anti"))
     if not new.isEmpty():
         chosen = pages.select("page_id", site.alias("site"), "html").join(new, ["page_id", "site"])
-        parse(chosen).write.mode("append").parquet(store_path(spark))
+        parse(spread(chosen, "page")).write.mode("append").parquet(store_path(spark))
     texts = keys.join(stored_texts(spark), ["page", "site"]).drop("page")
     return pages.withColumn("site", site).join(texts, ["page_id", "site"]).drop("site")
