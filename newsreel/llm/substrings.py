@@ -26,9 +26,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from newsreel.llm.corpus import GROUP_BYTES, group_of, text_slices, texts_of
+from newsreel.llm.corpus import group_of, text_slices, texts_of
 
 WINDOW, ANCHOR = 35, 12
+#: Text per group of documents.  A passage is sent once by every group that has it,
+#: so larger groups shuffle less and take more memory.
+GROUP_BYTES = 30 << 20
 ROWS = 2
 BLOCK_CELLS = 1 << 20
 #: Cells in a row of the sketch: four for each expected run, up to a bound that
