@@ -71,6 +71,15 @@ def replicate_rows(df: DataFrame, count_col: str, chunk: int = 100_000) -> DataF
                   .drop("_chunk", "_size", "_copy", count_col))
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Deal rows by ``key`` to as many tasks as the session shuffles to.
+
+    For steps that take much time for few bytes, such as parsing: adaptive execution
+    would join their small partitions into one.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+
+
 def global_positions(df: DataFrame, order: Sequence[Column], name: str = "pos",
                      partition: Sequence[str] = ()) -> DataFrame:
     """Number rows 1, 2, ... in ``order`` (within each ``partition`` key)
