@@ -29,8 +29,9 @@ from newsreel.llm.corpus import GROUP_BYTES, group_of, stored, text_slices, text
 DEPTH = 4
 #: About how many grams (four bytes and the next) are weighed together.
 PART_GRAMS = 250_000
-#: Marks the end of a text; also stands before its first byte as context.
-END = b"\0"
+#: Marks the end of a text; also stands before its first byte as context.  White space
+#: never occurs in a word, and words are joined by another kind of it.
+END = b"\n"
 HALF = np.log(0.5)
 
 

@@ -4,47 +4,22 @@ A file's records are hashed one by one and the hashes gathered into a tree by
 offset: the leaves cover ranges of ``RANGE_BYTES``, each inner node ``FANOUT``
 nodes below it.  Replicas are compared from the roots down, and only nodes
 under a difference are looked at, so sound files cost one comparison each and a
-damaged record is found in as many steps as the tree has levels.
+damaged record is found in as many steps as the tree has levels.  Below the last
+difference records are matched by their hashes: one that has only moved, because
+something before it was lost or has another length, is sound.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsreel.llm.corpus import stored
 
-FILE_BYTES = 64 << 20
 RANGE_BYTES = 64 << 10
 FANOUT = 16
 
 
-def warc_record(record_id: Column, url: Column, body: Column) -> Column:
-    """One WARC response record as bytes."""
-    head = F.concat(F.lit("WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:"),
-                    F.coalesce(record_id.cast("string"), F.lit("")), F.lit(">\r\nWARC-Target-URI: "),
-                    F.coalesce(url, F.lit("")), F.lit("\r\nContent-Length: "),
-                    F.octet_length(body).cast("string"), F.lit("\r\n\r\n"))
-    return F.concat(head, body, F.lit("\r\n\r\n")).cast("binary")
-
-
-def warc_files(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", body_col: str = "html",
-               file_bytes: int = FILE_BYTES) -> DataFrame:
-    """(file, offset, record_id, record): the pages as records of files of about ``file_bytes``.
-
-    Null bodies are empty records.  Repeated pages are repeated records.
-    """
-    body = F.coalesce(F.col(body_col), F.lit(""))
-    total = pages.agg(F.sum(F.octet_length(body_col) + 200)).first()[0] or 0
-    files = max(1, -(-total // file_bytes))
-    records = pages.select(
-        F.pmod(F.xxhash64(id_col, url_col, F.octet_length(body_col)), F.lit(files)).cast("int").alias("file"),
-        F.col(id_col).alias("record_id"), warc_record(F.col(id_col), F.col(url_col), body).alias("record"))
-    before = Window.partitionBy("file").orderBy("record_id", F.xxhash64("record")).rowsBetween(Window.unboundedPreceding, -1)
-    return records.select("file", F.coalesce(F.sum(F.octet_length("record").cast("long")).over(before), F.lit(0)).alias("offset"),
-                          "record_id", "record")
-
-
 def record_hashes(files: DataFrame) -> DataFrame:
     """(file, offset, record_id, hash) of every record, read once and written."""
     return stored(files.select("file", "offset", "record_id", F.sha2("record", 256).alias("hash")), "record-hashes")
@@ -67,12 +42,23 @@ def differing(one: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:
             .where(~F.col("hash").eqNullSafe(F.col("other_hash"))))
 
 
+def unmatched(records: DataFrame) -> DataFrame:
+    """The records (file, offset, record_id, hash, copy) that only one side has.
+
+    The n-th record with a hash matches the n-th one of the other side's file.
+    """
+    nth = F.row_number().over(Window.partitionBy("file", "hash", "copy").orderBy("offset"))
+    return (records.withColumn("nth", nth).withColumn("sides", F.count("*").over(Window.partitionBy("file", "hash", "nth")))
+            .where("sides = 1").drop("nth", "sides"))
+
+
 def audit(files: DataFrame, replica: DataFrame) -> DataFrame:
     """(file, offset, record_id, damage): the records that the replica hasn't kept.
 
-    ``damage`` is ``changed``, ``missing`` (no record starts there in the replica)
-    or ``unknown`` (only the replica has one).  Equal replicas, empty ones too,
-    give no rows.
+    Both tables have (file, offset, record_id, record).  ``damage`` is ``changed``,
+    ``missing`` (the replica's file has no such record) or ``unknown`` (only the
+    replica has it; ``offset`` is the one there).  A record whose id is damaged too is
+    one missing and one unknown.  Equal replicas, empty ones too, give no rows.
     """
     one, other = record_hashes(files), record_hashes(replica)
     largest = max(t.agg(F.coalesce(F.max("offset"), F.lit(0))).first()[0] for t in (one, other))
@@ -87,8 +73,11 @@ def audit(files: DataFrame, replica: DataFrame) -> DataFrame:
                  .drop("parent") for t in (own, copy)]
         bad = stored(differing(*below, ["file", "node"]).select("file", "node"), "differing")
     left, right = (t.withColumn("node", F.floor(F.col("offset") / RANGE_BYTES)).join(bad, ["file", "node"], "left_semi")
-                   .drop("node") for t in (one, other))
-    found = differing(left, right.withColumnRenamed("record_id", "other_id"), ["file", "offset"])
-    return found.select("file", "offset", F.coalesce("record_id", "other_id").alias("record_id"),
-                        F.when(F.col("other_hash").isNull(), "missing").when(F.col("hash").isNull(), "unknown")
+                   .select("file", "offset", "record_id", "hash", F.lit(copy).alias("copy"))
+                   for t, copy in ((one, False), (other, True)))
+    nth = F.row_number().over(Window.partitionBy("file", "record_id", "copy").orderBy("offset"))
+    found = unmatched(left.unionAll(right)).withColumn("nth", nth).groupBy("file", "record_id", "nth").agg(
+        F.max(F.when(~F.col("copy"), F.col("offset"))).alias("own_at"), F.max(F.when(F.col("copy"), F.col("offset"))).alias("copy_at"))
+    return found.select("file", F.coalesce("own_at", "copy_at").alias("offset"), "record_id",
+                        F.when(F.col("copy_at").isNull(), "missing").when(F.col("own_at").isNull(), "unknown")
                         .otherwise("changed").alias("damage"))

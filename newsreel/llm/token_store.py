@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import functools
 import io
-import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
@@ -21,14 +20,13 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from newsreel.llm.bpe import read_file
-from newsreel.llm.corpus import GROUP_BYTES, group_count, text_slices
+from newsreel.llm.corpus import GROUP_BYTES, file_system, group_count, text_slices
 from newsreel.llm.key_index import KeyIndex
 
 #: Bytes of text in one file, and of text that is encoded in one step.
@@ -121,11 +119,6 @@ def steps(batches: Iterable[pa.RecordBatch], most: int = STEP_BYTES) -> Iterator
         yield pa.concat_batches(held)
 
 
-def file_system(folder: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path of a folder, which Spark may know as s3a."""
-    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", folder))
-
-
 def file_count(docs: DataFrame, text_col: str) -> int:
     """Files of about ``FILE_BYTES`` of text; smaller ones where some cores had none."""
     small = group_count(docs, text_col)

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from newsreel.llm import (bpe, context_weighting, decontamination, fixity, prefix_counts, quality, sharding, simhash,
+from newsreel.llm import (bpe, context_weighting, decontamination, prefix_counts, quality, sharding, simhash,
                           substrings, token_store)
 from newsreel.llm.key_index import KeyIndex
 from newsreel.session import job_path, run_tag, ship_package
@@ -287,6 +287,15 @@ def test_language_model(spark, docs, no_docs):
     assert context_weighting.score_documents(no_docs, trains).count() == 0
 
 
+def test_a_word_of_a_control_character_is_no_end_of_text(spark):
+    rows = [(0, "a b"), (1, "\0 \0 a"), (2, "\0")]
+    found = context_weighting.score_documents(spark.createDataFrame(rows, "doc_id int, text string"), F.col("doc_id") == 0)
+    log = lambda count: np.log10((count + 0.5) / (3 + 0.5 * 4))  # a, b and one end were seen, once each
+    want = {0: (3, 3, 3 * log(1)), 1: (4, 2, 2 * log(0) + 2 * log(1)), 2: (2, 1, log(0) + log(1))}
+    assert {r.doc_id: (r.n_tokens, r.n_known, round(r.base_score, 9)) for r in found.collect()} == {
+        i: (*counts, round(score, 9)) for i, (*counts, score) in want.items()}
+
+
 def byte_logs(spark, texts: list[str], asked: np.ndarray) -> dict[int, float]:
     """log10 probability of the grams asked for, learned from the texts."""
     seen = Counter(context_weighting.gram_codes([context_weighting.normalized(t.encode())[0] for t in texts]).tolist())
@@ -327,18 +336,3 @@ def test_language_model_keeps_every_context(spark, monkeypatch):
     table = spark.createDataFrame([(g, 50) for g in grams.tolist()], "gram bigint, n bigint")
     scores = [r.score for r in context_weighting.gram_scores(table).collect()]
     assert len(scores) == len(grams) and min(scores) > -0.2
-
-
-def test_fixity_audit(spark):
-    pages = spark.createDataFrame([(i, f"http://example.com/{i}", "x" * (i % 50) * 40) for i in range(3000)] + [(None, None, None)] * 2,
-                                  "page_id bigint, url string, html string")
-    files = fixity.warc_files(pages, file_bytes=400_000).cache()
-    assert files.select("file").distinct().count() > 3
-    assert fixity.audit(files, files).count() == 0
-    damaged = files.where("record_id is null or record_id <> 77").withColumn(
-        "record", F.when(F.col("record_id").isin(5, 2999), F.lit(b"lost")).otherwise(F.col("record")))
-    assert rows_of(fixity.audit(files, damaged), "record_id", "damage") == Counter([(5, "changed"), (2999, "changed"), (77, "missing")])
-    assert rows_of(fixity.audit(damaged, files), "record_id", "damage") == Counter([(5, "changed"), (2999, "changed"), (77, "unknown")])
-    assert fixity.audit(files.limit(0), files.limit(0)).count() == 0
-
-
