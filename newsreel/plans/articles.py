@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from newsreel.functions.html import result_links_udf, source_of_url
 from newsreel.functions.text import WHITESPACE_CLASS, clean_text, hash_score, normalise_label, word_count
 from newsreel.functions.utc import utc_date, utc_month
+from newsreel.operators.copies import copy_groups
 from newsreel.operators.minhash import near_duplicates
 from newsreel.operators.relational import ordered_rank, pick_by, rank_by_ranges, spread
 from newsreel.plans.page_texts import with_text
@@ -553,3 +554,21 @@ def near_copies(texts: DataFrame, threshold: float = NEAR_DUPLICATE_THRESHOLD) -
 def near_duplicate_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = Tables(spark, tables_dir).article_pages
     return near_copies(article_texts(pages, work_folder(spark, tables_dir)))
+
+
+def stories(article_pages: DataFrame, texts: DataFrame) -> DataFrame:
+    """(url, story_url, n_articles) of every article with five words or more.
+
+    A story is what chains of near copies link.  It goes by the url that any
+    stored fetch saw first, whatever its status."""
+    seen = article_pages.groupBy("url").agg(F.min("fetched_at").alias("at"))
+    members = materialize(copy_groups(spread(texts.select("url", "content"), "url"), "url", "content"),
+                          job_path(texts.sparkSession, "tables", f"stories-{run_tag()}"))
+    order = F.struct(F.col("at").isNull().alias("undated"), "at", "url")
+    found = members.join(seen, "url").groupBy("root").agg(F.min(order).alias("first"), F.count("*").alias("n_articles"))
+    return members.join(found, "root").select("url", F.col("first.url").alias("story_url"), "n_articles")
+
+
+def syndicated_stories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    pages = Tables(spark, tables_dir).article_pages
+    return stories(pages, article_texts(pages, work_folder(spark, tables_dir)))
