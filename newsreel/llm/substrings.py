@@ -9,7 +9,8 @@ starts anywhere else is removed.  Two passes find the windows:
   merged counts say which windows may be repeated: all that are, and a few more.
 * Exact grouping of those windows by 96 bits of hash.  Documents are dealt into
   groups of bounded size; a group sends each window once, however often it has
-  it, and is told which of them other groups have too.
+  it, and is told which of them other groups have too.  To know its own windows
+  again, it needs 71 of the bits.
 """
 
 from __future__ import annotations
@@ -42,6 +43,8 @@ CACHED_WORDS = 100_000
 #: Runs that are hashed in one step, which bounds the tables of powers.
 STEP = 1 << 17
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
+#: Bits of the second hash that a group is told.
+TOLD = 127
 BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
 
 
@@ -218,7 +221,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                          "grp": np.full(len(own), table.column("grp")[0].as_py(), np.int32), "n": np.minimum(n, 2).astype(np.int32)})
 
     def cut(left: pa.Table, right: pa.Table) -> pa.Table:
-        known = np.empty(len(right), [("hash", np.int64), ("check", np.int32)])
+        known = np.empty(len(right), [("hash", np.int64), ("check", np.int8)])
         known["hash"], known["check"] = right.column("hash").to_numpy(), right.column("check").to_numpy()
         known = known[np.argsort(known["hash"])]
         found, words = [known[:0]], []
@@ -235,7 +238,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         repeated[order[:-1][same]] = True
         if len(known):
             at = np.minimum(np.searchsorted(known["hash"], own["hash"]), len(known) - 1)
-            repeated |= (known["hash"][at] == own["hash"]) & (known["check"][at] == own["check"])
+            repeated |= (known["hash"][at] == own["hash"]) & (known["check"][at] == own["check"] & TOLD)
         texts, n_words, n_removed, start = [], [], [], 0
         for text, n in zip((t.as_py() for t in left.column("text")), words):
             hit = np.flatnonzero(repeated[start:start + max(0, n - WINDOW + 1)])
@@ -256,7 +259,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     sent = grouped.select("grp", "text").groupBy("grp").applyInArrow(candidates, "hash bigint, check int, grp int, n int")
     same = Window.partitionBy("hash", "check")
     told = (sent.withColumn("total", F.sum("n").over(same)).where("n = 1 AND total > 1")
-            .select("grp", "hash", "check"))
+            .select("grp", "hash", F.col("check").bitwiseAND(F.lit(TOLD)).cast("byte").alias("check")))
     made = T.StructType([grouped.schema["rest"], T.StructField("text", T.StringType()),
                          T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
     out = grouped.groupBy("grp").cogroup(told.groupBy("grp")).applyInArrow(
