@@ -137,3 +137,16 @@ def test_rank_by_ranges_with_small_ranges(spark):
     for key in (0, 1):
         ids = sorted(i for k, i in rows if k == key)
         assert [(p, i) for k, p, i in got if k == key] == list(zip(range(1, len(ids) + 1), ids))
+
+
+def test_co_rated_items_with_very_active_raters(spark):
+    """Made-up marks: two users rated everything, the others a few items each."""
+    rated = {u: set(range(40)) for u in (1, 2)} | {u: {u % 7, u % 11, u % 5 + 20} for u in range(3, 90)}
+    rows = [(u, i) for u, items in rated.items() for i in items]
+    raters = {i: {u for u, items in rated.items() if i in items} for i in range(40)}
+    for least in (1, 2, 3, 5):
+        found = similarity.co_rated(spark.createDataFrame(rows + rows[:50], "user_id bigint, item_id bigint"), least)
+        want = {(a, b, n) for a in raters for b in raters if a < b and (n := len(raters[a] & raters[b])) >= least}
+        got = [tuple(r) for r in found.collect()]
+        assert set(got) == want and len(got) == len(want)
+    assert "InPandas" not in found._jdf.queryExecution().executedPlan().toString()  # pairs are counted where their lists lie
