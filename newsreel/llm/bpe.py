@@ -18,12 +18,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsreel.llm.corpus import text_slices
+from newsreel.llm.corpus import slices, text_slices
 from newsreel.llm.pretokens import split_pieces
 
 #: Distinct pieces that a worker remembers; beyond it the cache starts anew.
 CACHED_PIECES = 250_000
 LONG_PIECE = 200
+#: Text that is encoded at a time, and tokens that are decoded at a time.  A worker takes
+#: many times their size for it, and keeps much of that for as long as it lives.
+STEP_BYTES, STEP_TOKENS = 1 << 20, 1 << 18
+#: Bytes of pieces, padded to the longest, that are merged at a time.
+MERGED_BYTES = 1 << 16
 NEVER = 1 << 60
 
 
@@ -140,11 +145,13 @@ class Vocabulary:
                 self.pieces[piece] = np.array([self.ranks[p] for p in merge_long(raw, self.ranks)], np.int32).tobytes()
             else:
                 rest.append((len(raw), raw, piece))
-        rest.sort()
-        for start in range(0, len(rest), 8192):
-            part = rest[start:start + 8192]
+        rest.sort(reverse=True)  # the first piece of a part is its longest
+        start = 0
+        while start < len(rest):
+            part = rest[start:start + MERGED_BYTES // rest[start][0]]
             for i, ids in self.merge_all([raw for _, raw, _ in part]):
                 self.pieces[part[i][2]] = ids
+            start += len(part)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The token ids of each text."""
@@ -196,7 +203,7 @@ def encode_documents(docs: DataFrame, ranks_file: str, id_col: str = "doc_id",
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = vocabulary(lines)
-        for part in text_slices(batches):
+        for part in text_slices(batches, most=STEP_BYTES):
             ids = words.encode([t or "" for t in part.column("text").to_pylist()])
             flat = np.concatenate(ids)
             counts = np.array(list(map(len, ids)))
@@ -221,8 +228,7 @@ def decode_documents(encoded: DataFrame, ranks_file: str, id_col: str = "doc_id"
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = vocabulary(lines)
         for part in batches:
-            for start in range(0, len(part), 1000):
-                rows = part.slice(start, 1000)
+            for rows in slices(part, part.column("token_ids").value_lengths().to_numpy(), STEP_TOKENS):
                 ids, ends = rows.column("token_ids"), rows.column("token_ends")
                 counts = ids.value_lengths().to_numpy()
                 flat, stop = ids.flatten().to_numpy(), ends.flatten().to_numpy().astype(np.int64)

@@ -57,21 +57,26 @@ def file_system(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", folder))
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
-                most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches into slices of at most ``most`` bytes of text.
+def slices(batch: pa.RecordBatch, sizes: np.ndarray, most: int) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into slices whose ``sizes`` (one a row) add up to ``most`` at most.
 
-    A row is never cut: a text longer than ``most`` is a slice of its own.
+    A row is never cut: one larger than ``most`` is a slice of its own.
     """
+    ends = np.cumsum(sizes, dtype=np.int64)
+    start = 0
+    while start < len(ends):
+        before = int(ends[start - 1]) if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + most, side="right")))
+        yield batch.slice(start, stop - start)
+        start = stop
+
+
+def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
+                most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches into slices of at most ``most`` bytes of text, or of one row."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0)
-        ends = np.cumsum(sizes.to_numpy(zero_copy_only=False), dtype=np.int64)
-        start = 0
-        while start < len(ends):
-            before = int(ends[start - 1]) if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, before + most, side="right")))
-            yield batch.slice(start, stop - start)
-            start = stop
+        yield from slices(batch, sizes.to_numpy(zero_copy_only=False), most)
 
 
 def texts_of(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:

@@ -46,15 +46,17 @@ def char_classes() -> np.ndarray:
 
     Letters and numbers are those of the tokenizer library's Unicode version,
     so that new characters split as they do there: it is asked once which
-    characters it matches.
+    characters it matches.  It's asked for a few thousand at a time, since its answer
+    takes a hundred times their memory.
     """
     table = np.full(0x110000, OTHER, np.uint8)
-    valid = "".join(map(chr, (*range(0xD800), *range(0xE000, 0x110000))))
     for pattern, kind in ((r"\p{L}+", LETTER), (r"\p{N}+", NUMBER)):
         library = tiktoken.Encoding("classes", pat_str=pattern, special_tokens={},
                                     mergeable_ranks={bytes([i]): i for i in range(256)})
-        matched = library.decode(library.encode_ordinary(valid))
-        table[np.frombuffer(matched.encode("utf-32-le"), np.uint32)] = kind
+        for start in range(0, 0x110000, 0x2000):
+            valid = "".join(chr(c) for c in range(start, start + 0x2000) if not 0xD800 <= c < 0xE000)
+            matched = library.decode(library.encode_ordinary(valid))
+            table[np.frombuffer(matched.encode("utf-32-le"), np.uint32)] = kind
     table[[*range(9, 14), *WHITE_SPACE]] = GAP
     return table
 

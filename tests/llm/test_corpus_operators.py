@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -19,7 +20,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from newsreel.llm import (bpe, context_weighting, decontamination, prefix_counts, quality, sharding, simhash,
+from newsreel.llm import (bpe, context_weighting, decontamination, prefix_counts, pretokens, quality, sharding, simhash,
                           substrings, token_store)
 from newsreel.llm.key_index import KeyIndex
 from newsreel.session import job_path, run_tag, ship_package
@@ -95,6 +96,23 @@ def test_repeated_passages(docs, no_docs, flags, monkeypatch):
     assert substrings.remove_repeats(no_docs).count() == 0
 
 
+def test_bpe_worker_takes_little_memory():
+    """Workers keep what they once took, so tables and merges are worked out in parts."""
+    words = bpe.Vocabulary(bpe.read_file(os.path.join(TOKENIZERS, "byte_bpe_multi_50k.tiktoken")))
+    words.joins
+    pieces = ["x" * (bpe.LONG_PIECE - 1), *(f"word{i}" for i in range(8000))]
+    tracemalloc.start()
+    try:
+        pretokens.char_classes.__wrapped__()
+        assert tracemalloc.get_traced_memory()[1] < 8 << 20
+        tracemalloc.reset_peak()
+        words.learn(pieces)
+        assert tracemalloc.get_traced_memory()[1] < 16 << 20
+    finally:
+        tracemalloc.stop()
+    assert set(words.pieces) == set(pieces)
+
+
 def test_bpe_equals_the_library_and_round_trips(docs, no_docs):
     path = os.path.join(TOKENIZERS, "byte_bpe_multi_50k.tiktoken")
     library = tiktoken.Encoding("x", pat_str=PATTERN, mergeable_ranks=bpe.vocabulary(bpe.read_file(path)).ranks, special_tokens={})
