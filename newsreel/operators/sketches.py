@@ -10,6 +10,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import pandas as pd
@@ -21,10 +22,22 @@ from newsreel.session import job_path, run_tag, ship_package
 from newsreel.sources.sinks import materialize
 
 
+#: Keys per task whose sketches are kept at once, of 13 KB each at 1% error.
+SKETCHES_PER_TASK = 4096
+
+
 def approx_distinct_per_key(df: DataFrame, key: str, value: str,
                             rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct ``value`` per ``key``."""
-    return df.groupBy(key).agg(F.approx_count_distinct(value, rsd).alias("approx"))
+    """HyperLogLog++ estimate of distinct ``value`` per ``key``.
+
+    A sketch has its full size from the first value on, and nearly every task has
+    rows of nearly every key.  So rows are dealt by key first, to as many tasks as
+    the number of keys asks for, and each key has one sketch in one task.
+    """
+    n_keys = df.agg(F.approx_count_distinct(key)).first()[0]
+    n_tasks = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(n_keys / SKETCHES_PER_TASK))
+    dealt = df.select(key, value).repartition(n_tasks, key)
+    return dealt.groupBy(key).agg(F.approx_count_distinct(value, rsd).alias("approx"))
 
 
 def approx_quantiles(df: DataFrame, col: str, probs: list[float],

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
+from pyspark.sql import functions as F
+
 from compare import duckdb_over
 from conftest import data_dir
+from newsreel.operators import sketches as operators
 from newsreel.plans import sketches
 
 
@@ -19,6 +24,15 @@ def test_approx_raters_within_bounds(spark):
     assert min(got.values()) >= 1
 
 
+def test_distinct_estimates_keep_few_sketches_per_task(spark, monkeypatch):
+    monkeypatch.setattr(operators, "SKETCHES_PER_TASK", 20)
+    rows = spark.range(6000).select((F.col("id") % 1000).alias("item_id"), F.col("id").alias("user_id"))
+    found = operators.approx_distinct_per_key(rows, "item_id", "user_id").withColumn("task", F.spark_partition_id()).collect()
+    assert {r.item_id: r.approx for r in found} == dict(
+        rows.groupBy("item_id").agg(F.approx_count_distinct("user_id", 0.01)).collect())
+    assert max(Counter(r.task for r in found).values()) < 3 * 20
+
+
 def test_activity_quantiles_rank_bounds(spark):
     tables = data_dir("sf0.01")
     counts = sorted(n for (n,) in duckdb_over(tables).execute(
