@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsreel.functions.demographics import genre_list
+from newsreel.functions.demographics import GENRES
 from newsreel.operators.relational import totals_before
 from newsreel.plans.quality import RATING_COLUMNS, split_ratings, with_reasons
 from newsreel.session import input_tag, job_path, run_tag
@@ -19,15 +22,21 @@ def earlier_means(valid: DataFrame, movies: DataFrame) -> DataFrame:
     ``user_n``, ``user_mean``, ``item_n`` and ``item_mean`` cover the strictly earlier
     ratings of the user and of the movie.  ``genre_mean`` is the mean of the user's
     earlier ratings, each weighted by the genres that its movie shares with this one:
-    the sums per (user, genre), added up over the genres of this movie.
+    the user's sums of each genre, added up over the genres of this movie.
     """
-    known = totals_before(totals_before(valid, ["user_id"], "rated_at", "rating", "user"), ["item_id"], "rated_at", "rating", "item")
-    genres = movies.select("item_id", F.explode(genre_list()).alias("genre"))
-    shared = totals_before(valid.join(genres, "item_id"), ["user_id", "genre"], "rated_at", "rating", "genre")
-    by_row = shared.groupBy(*RATING_COLUMNS).agg(F.try_divide(F.sum("genre_sum"), F.sum("genre_n")).alias("genre_mean"))
-    return known.join(by_row, RATING_COLUMNS, "left").select(
-        "user_id", "item_id", "rated_at", "rating", "user_n", F.try_divide("user_sum", "user_n").alias("user_mean"),
-        "item_n", F.try_divide("item_sum", "item_n").alias("item_mean"), "genre_mean")
+    one, rating = F.lit(1), F.col("rating")
+    flags = movies.groupBy("item_id").agg(F.array(*[F.count_if(F.col(flag) == 1) for flag, _ in GENRES]).alias("genres"))
+    of = [F.col("genres")[i] for i in range(len(GENRES))]
+    by_genre = {f"n{i}": n for i, n in enumerate(of)} | {f"s{i}": n * rating for i, n in enumerate(of)}
+    known = totals_before(valid, "item_id", "rated_at", {"item_n": one, "item_sum": rating})
+    known = totals_before(known.join(flags, "item_id"), "user_id", "rated_at", {"user_n": one, "user_sum": rating} | by_genre,
+                          valid.join(flags, "item_id"))
+    shared = lambda name: reduce(add, [n * F.col(f"{name}{i}") for i, n in enumerate(of)])
+    return known.select(
+        "user_id", "item_id", "rated_at", "rating",
+        F.coalesce("user_n", F.lit(0)).alias("user_n"), F.try_divide("user_sum", "user_n").alias("user_mean"),
+        F.coalesce("item_n", F.lit(0)).alias("item_n"), F.try_divide("item_sum", "item_n").alias("item_mean"),
+        F.try_divide(shared("s"), shared("n")).alias("genre_mean"))
 
 
 def rating_training_table(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,11 +5,14 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
+from datetime import datetime
 
 import pytest
 import regex
+from pyspark.sql import functions as F
 
 from conftest import data_dir
+from newsreel.operators import relational
 from newsreel.plans import articles, catalogue, quality, similarity, training
 from newsreel.schemas import GENRE_COLUMNS, MOVIE_COLUMNS
 from newsreel.sources.tables import Tables
@@ -56,6 +59,25 @@ def test_training_features_look_back_only(spark):
         assert tuple(r)[4:] == pytest.approx(want[tuple(r)[:4]], nan_ok=True), r
 
 
+@pytest.mark.parametrize("at_once", [2, 100])
+def test_totals_of_earlier_rows_with_and_without_busy_keys(spark, monkeypatch, at_once):
+    monkeypatch.setattr(relational, "ROWS_AT_ONCE", at_once)
+    rows = [(k, 40_000 * i // (k + 1), i % 5 + 1) for k, n in ((1, 12), (2, 2), (3, 5)) for i in range(n)] + [(1, 0, 4), (3, 40_000, 2)]
+    df = spark.createDataFrame(rows, "k long, s long, x int").withColumn("at", F.timestamp_seconds("s"))
+    found = relational.totals_before(df, "k", "at", {"n": F.lit(1), "total": F.col("x")}).collect()
+    earlier = lambda k, s: [x for other, at, x in rows if other == k and at < s]
+    assert Counter((r.k, r.s, r.x, r.n, r.total) for r in found) == Counter(
+        (k, s, x, len(e) or None, sum(e) or None) for k, s, x in rows for e in [earlier(k, s)])
+
+
+def test_training_table_moves_each_rating_a_few_times_only(spark):
+    """Ratings with a genre each aren't listed once a genre, nor counted by day for every user."""
+    valid = spark.createDataFrame([(1, 2, 3, datetime(2020, 1, 1))], "user_id long, item_id long, rating int, rated_at timestamp")
+    movies = spark.createDataFrame([(2, *[1 for _ in GENRE_COLUMNS])], ", ".join(f"{c} int" for c in ("item_id", *GENRE_COLUMNS)))
+    plan = training.earlier_means(valid, movies)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Window ") == 2 and "Generate" not in plan
+
+
 def test_held_out_titles_and_their_ranks(spark):
     tables = data_dir("sf0.001")
     t = Tables(spark, tables)
